@@ -185,3 +185,39 @@ def lookup_miss_counts(customers: DataFrame, products: DataFrame, orders: DataFr
     misses = refs.join(usable, ["kind", "id"], "left_anti")
     return misses.select("kind", F.col("id").cast("int").alias("id"),
                          F.col("count").cast("bigint").alias("references"))
+
+
+LOOKUP_TABLE_SQL = """
+SELECT 'gender' AS kind, gender_id AS id, min(gender) AS label FROM genders
+WHERE gender_id IS NOT NULL GROUP BY gender_id
+UNION ALL
+SELECT 'size', size_id, min(size) FROM sizes WHERE size_id IS NOT NULL GROUP BY size_id
+UNION ALL
+SELECT 'order_status', order_status_id, min(order_status) FROM order_statuses
+WHERE order_status_id IS NOT NULL GROUP BY order_status_id
+"""
+
+DECODE_CUSTOMERS_SQL = """
+SELECT c.*, COALESCE(NULLIF(g.gender, ''), 'Unknown') AS gender
+FROM customers c LEFT JOIN (SELECT DISTINCT gender_id, gender FROM genders) g ON g.gender_id = c.gender_id
+"""
+
+DECODE_PRODUCTS_SQL = """
+SELECT p.*, COALESCE(NULLIF(s.size, ''), CASE WHEN p.product.size_id = -1 THEN 'Unknown'
+                                              ELSE 'Invalid size' END) AS size
+FROM products p LEFT JOIN (SELECT DISTINCT size_id, size FROM sizes) s ON s.size_id = p.product.size_id
+"""
+
+LOOKUP_MISS_COUNTS_SQL = """
+WITH refs AS (
+  SELECT 'gender' AS kind, gender_id AS id FROM customers
+  UNION ALL SELECT 'size', product.size_id FROM products
+  UNION ALL SELECT 'order_status', UNNEST(order_items).order_status_id FROM shop_orders),
+usable AS (
+  SELECT 'gender' AS kind, gender_id AS id FROM genders WHERE gender <> ''
+  UNION SELECT 'size', size_id FROM sizes WHERE size <> ''
+  UNION SELECT 'order_status', order_status_id FROM order_statuses WHERE order_status <> '')
+SELECT r.kind, CAST(r.id AS INTEGER) AS id, COUNT(*) AS "references"
+FROM refs r WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.kind = r.kind AND u.id = r.id)
+GROUP BY 1, 2
+"""
