@@ -91,6 +91,16 @@ def _typed(v: Column, schema: StructType, optional_arrays: tuple[str, ...]) -> C
     return record
 
 
+def parse_value(value: Column, schema: StructType,
+                optional_arrays: tuple[str, ...] = ()) -> tuple[Column, Column, Column]:
+    """(blank, valid, record) columns for a text column holding one JSON record per row."""
+    v = F.from_json(value, VariantType())
+    blank = is_blank(value)
+    valid = F.coalesce(~blank & v.isNotNull() & _conforms(v, schema, optional_arrays), F.lit(False))
+    record = F.when(valid, _typed(v, schema, optional_arrays))
+    return blank, valid, record
+
+
 def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Classify feed rows of one kind.
 
@@ -104,6 +114,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     parsed = rows.withColumn("_v", F.from_json(F.col("value"), VariantType()))
     blank = is_blank(F.col("value"))
     valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, optional)
+    # The variant is parsed once into a column and shared by every check.
     return (parsed.withColumn("blank", blank)
             .withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumn("record", F.when(F.col("valid"), _typed(F.col("_v"), schema, optional)))
