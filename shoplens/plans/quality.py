@@ -18,7 +18,8 @@ from shoplens.sources.tables import read_table
 
 def _split_write(checked: DataFrame, out: str) -> DataFrame:
     checked.write.partitionBy("valid").mode("errorifexists").parquet(out)
-    return checked.sparkSession.read.parquet(out)
+    back = checked.sparkSession.read.parquet(out)
+    return back.withColumn("valid", F.col("valid").cast("boolean"))
 
 
 def clean_rows(spark: SparkSession, out: str) -> DataFrame:
