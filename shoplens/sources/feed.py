@@ -121,6 +121,24 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
             .drop("_v"))
 
 
+def validity_by_kind(lines: DataFrame) -> DataFrame:
+    """Every feed row plus ``kind``, ``blank`` and ``valid`` under its own kind's rules.
+
+    The line is parsed once and checked against the schema its folder names;
+    lines of an unknown kind are never valid.
+    """
+    kind = feed_kind(F.col("source_file"))
+    parsed = lines.withColumn("kind", kind).withColumn("_v", F.from_json(F.col("value"), VariantType()))
+    blank = is_blank(F.col("value"))
+    checks = None
+    for name, schema in KIND_SCHEMAS.items():
+        ok = _conforms(F.col("_v"), schema, OPTIONAL_EMPTY_ARRAYS.get(name, ()))
+        checks = (F.when(F.col("kind") == name, ok) if checks is None
+                  else checks.when(F.col("kind") == name, ok))
+    valid = F.coalesce(~blank & F.col("_v").isNotNull() & checks.otherwise(F.lit(False)), F.lit(False))
+    return parsed.withColumn("blank", blank).withColumn("valid", valid).drop("_v")
+
+
 def valid_records(parsed: DataFrame) -> DataFrame:
     """Typed rows of the valid lines: the record's columns plus source_file and line_no."""
     return parsed.where("valid").select("record.*", "source_file", "line_no")
