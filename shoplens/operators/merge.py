@@ -19,11 +19,25 @@ ARRIVAL_ORDER = ("arrived_at", "source_file", "line_no")
 
 
 def latest_per_key(records: DataFrame, keys: list[Column], record_cols: list[str]) -> DataFrame:
-    """One row per key: the record of the latest arrival (``record_cols`` kept)."""
-    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    winners = (records.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-               .agg(F.max_by(F.struct(*[F.col(c) for c in record_cols]), order).alias("_w")))
-    return winners.select("_w.*")
+    """One row per key: the record of the latest arrival (``record_cols`` kept).
+
+    The latest arrival per key is found on the small (key, arrival) columns
+    with a hash aggregate, then the full records are picked by an equi-join on
+    key and arrival; the wide records are never sorted or carried through an
+    aggregate.  Lines equal in (source_file, line_no) are copies, so at most
+    one record survives per key.
+    """
+    named = [k.alias(f"_k{i}") for i, k in enumerate(keys)]
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    keyed = records.select(*named, *[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in record_cols])
+    latest = (keyed.groupBy(*key_names)
+              .agg(F.max(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("_a"))
+              .select(*key_names, *[F.col(f"_a.{c}").alias(c) for c in ARRIVAL_ORDER]))
+    cond = reduce(lambda a, b: a & b,
+                  [keyed[k].eqNullSafe(latest[k]) for k in key_names]
+                  + [keyed[c] == latest[c] for c in ARRIVAL_ORDER])
+    picked = keyed.join(latest, cond, "left_semi")
+    return picked.dropDuplicates(key_names).select(*record_cols)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: list[tuple[Column, Column]]) -> Column:

@@ -26,7 +26,7 @@ def _write_ingest(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str
     (parsed.select("record", "source_file", "line_no", "value", "valid")
      .write.partitionBy("valid").mode("errorifexists").parquet(f"{out}/parsed"))
     typed = spark.read.parquet(f"{out}/parsed/valid=true")
-    return typed.select("record.*", "source_file", "line_no")
+    return typed.select(*feed.record_columns(kind), "source_file", "line_no")
 
 
 def quarantine_of(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ scanning.  Invalid feed lines are quarantined next to the table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,31 @@ def seed_table(stored: DataFrame, root: str) -> str:
 def merge_feed(spark: SparkSession, table: str, root: str, lines: DataFrame) -> DataFrame:
     """Merge the valid feed lines of ``table``'s kind into the versioned table at ``root``.
 
-    Returns the new current version, read back.  Invalid lines are appended
-    to ``<root>_quarantine``.
+    The feed is parsed once and staged under ``<root>_feed/<run>``: the
+    ``valid=false`` part is this run's quarantine, the ``valid=true`` part
+    feeds the merge.  Returns the new current version, read back.
     """
     kind, key_fn, cols = _KINDS[table]
-    parsed = feed.parse_lines(lines, kind)
-    valid = feed.valid_records_with_arrival(parsed)
+    staging = f"{root.rstrip('/')}_feed/run-{uuid.uuid4().hex[:12]}"
+    parsed = feed.parse_lines(lines, kind).where(~F.col("blank"))
+    (parsed.select("record", "source_file", "line_no", "arrived_at", "value", "valid")
+     .write.partitionBy("valid").mode("errorifexists").parquet(staging))
+    staged = spark.read.parquet(staging)
+    valid = staged.where(F.col("valid").cast("boolean")).select(
+        *feed.record_columns(kind), "source_file", "line_no", "arrived_at")
     winners = merge.latest_per_key(valid, key_fn(valid), cols)
     merged = merge.upsert(read_current(spark, root), winners, key_fn, cols)
     write_version(merged, root)
-    feed.quarantined_lines(parsed).write.mode("append").parquet(f"{root.rstrip('/')}_quarantine")
     return read_current(spark, root)
 
 
+def quarantine_of_merges(spark: SparkSession, root: str) -> DataFrame:
+    """Every quarantined feed line of every merge into the table at ``root``."""
+    return (spark.read.option("basePath", f"{root.rstrip('/')}_feed")
+            .parquet(f"{root.rstrip('/')}_feed/*/valid=false")
+            .select("source_file", "line_no", "value"))
+
+
 def _merged_table(spark: SparkSession, tables_dir: str, table: str, root: str | None) -> DataFrame:
     root = root or new_work_dir(spark, f"{table}-table")
     if not versions.versions(spark, root):

@@ -48,47 +48,69 @@ def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$")
 
 
-def _type_of(v: Column) -> Column:
-    return F.schema_of_variant(v)
+_LEAF_TARGETS = {IntegerType: "int", LongType: "bigint", DoubleType: "double"}
 
 
-def _conforms(v: Column, dtype: DataType, optional_arrays: tuple[str, ...] = ()) -> Column:
-    """True when the variant value ``v`` (known to be present) fits ``dtype``."""
-    t = _type_of(v)
+def _leaf_ok(base: Column, path: str, dtype: DataType) -> Column:
+    """The scalar at ``path`` is present and of the right JSON type."""
+    kind = F.schema_of_variant(F.variant_get(base, path, "variant"))  # NULL when absent, VOID for null
+    if isinstance(dtype, StringType):
+        return kind.isin("STRING", "VOID")
+    target = _LEAF_TARGETS[type(dtype)]
+    typed = F.try_variant_get(base, path, target).isNotNull()
+    if isinstance(dtype, DoubleType):
+        return (kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")) & typed
+    return kind.isin(*_INTEGER_KINDS) & typed
+
+
+def _conforms(base: Column, dtype: DataType, path: str = "$",
+              optional_arrays: tuple[str, ...] = ()) -> Column:
+    """True when the value at ``path`` of the variant ``base`` fits ``dtype``.
+
+    Every scalar leaf is reached by one full path from ``base``, so no
+    intermediate objects are copied.  An object is recognised by its fields:
+    a missing or non-object value has none, so its first leaf check fails.
+    Only array elements become variants of their own.
+    """
     if isinstance(dtype, StructType):
-        checks = [t.startswith("OBJECT")]
+        out = None
         for field in dtype.fields:
-            child = F.variant_get(v, f"$.{field.name}", "variant")
+            child_path = f"{path}.{field.name}"
             if field.name in optional_arrays:
-                child_ok = child.isNull() | (_type_of(child) == "VOID") | _conforms(child, field.dataType)
+                present = F.variant_get(base, child_path, "variant")
+                ok = present.isNull() | F.is_variant_null(present) | _conforms(base, field.dataType, child_path)
             else:
-                child_ok = child.isNotNull() & _conforms(child, field.dataType)
-            checks.append(child_ok)
-        out = checks[0]
-        for c in checks[1:]:
-            out = out & c
+                ok = _conforms(base, field.dataType, child_path)
+            out = ok if out is None else out & ok
         return F.coalesce(out, F.lit(False))
     if isinstance(dtype, ArrayType):
-        elements = F.try_variant_get(v, "$", "array<variant>")
-        return F.coalesce(t.startswith("ARRAY") & F.forall(
+        elements = F.try_variant_get(base, path, "array<variant>")
+        return F.coalesce(elements.isNotNull() & F.forall(
             elements, lambda e: e.isNotNull() & _conforms(e, dtype.elementType)), F.lit(False))
-    if isinstance(dtype, StringType):
-        return t.isin("STRING", "VOID")
-    if isinstance(dtype, (IntegerType, LongType)):
-        target = "int" if isinstance(dtype, IntegerType) else "bigint"
-        return t.isin(*_INTEGER_KINDS) & F.try_variant_get(v, "$", target).isNotNull()
-    if isinstance(dtype, DoubleType):
-        return (t.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")) \
-            & F.try_variant_get(v, "$", "double").isNotNull()
-    raise TypeError(f"unsupported field type {dtype}")
+    return F.coalesce(_leaf_ok(base, path, dtype), F.lit(False))
+
 
+def _typed(value: Column, schema: StructType) -> Column:
+    """The typed record of a line already known to be valid.
+
+    Spark's typed JSON reader gives the same values as the variant for such a
+    line (it, too, reads the first object and ignores what follows) and
+    builds the nested struct directly.
+    """
+    return F.from_json(value, schema)
 
-def _typed(v: Column, schema: StructType, optional_arrays: tuple[str, ...]) -> Column:
-    record = F.variant_get(v, "$", schema.simpleString())
-    for name in optional_arrays:
-        dtype = schema[name].dataType
-        record = record.withField(name, F.coalesce(record[name], F.array().cast(dtype)))
-    return record
+
+def record_columns(kind: str, record: str = "record") -> list[Column]:
+    """The record's fields as columns; a missing optional item list becomes empty."""
+    schema = KIND_SCHEMAS[kind]
+    optional = OPTIONAL_EMPTY_ARRAYS.get(kind, ())
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"{record}.{field.name}")
+        if field.name in optional:
+            c = F.coalesce(c, F.array().cast(field.dataType))
+        cols.append(c.alias(field.name))
+    return cols
 
 
 def parse_value(value: Column, schema: StructType,
@@ -96,8 +118,8 @@ def parse_value(value: Column, schema: StructType,
     """(blank, valid, record) columns for a text column holding one JSON record per row."""
     v = F.from_json(value, VariantType())
     blank = is_blank(value)
-    valid = F.coalesce(~blank & v.isNotNull() & _conforms(v, schema, optional_arrays), F.lit(False))
-    record = F.when(valid, _typed(v, schema, optional_arrays))
+    valid = F.coalesce(~blank & v.isNotNull() & _conforms(v, schema, "$", optional_arrays), F.lit(False))
+    record = F.when(valid, _typed(value, schema))
     return blank, valid, record
 
 
@@ -113,11 +135,12 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     rows = lines.where(F.col("source_file").startswith(landing_prefix(kind)))
     parsed = rows.withColumn("_v", F.from_json(F.col("value"), VariantType()))
     blank = is_blank(F.col("value"))
-    valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, optional)
+    valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, "$", optional)
     # The variant is parsed once into a column and shared by every check.
     return (parsed.withColumn("blank", blank)
             .withColumn("valid", F.coalesce(valid, F.lit(False)))
-            .withColumn("record", F.when(F.col("valid"), _typed(F.col("_v"), schema, optional)))
+            .withColumn("record", F.when(F.col("valid"), _typed(F.col("value"), schema)))
+            .withColumn("kind", F.lit(kind))
             .drop("_v"))
 
 
@@ -132,20 +155,20 @@ def validity_by_kind(lines: DataFrame) -> DataFrame:
     blank = is_blank(F.col("value"))
     checks = None
     for name, schema in KIND_SCHEMAS.items():
-        ok = _conforms(F.col("_v"), schema, OPTIONAL_EMPTY_ARRAYS.get(name, ()))
+        ok = _conforms(F.col("_v"), schema, "$", OPTIONAL_EMPTY_ARRAYS.get(name, ()))
         checks = (F.when(F.col("kind") == name, ok) if checks is None
                   else checks.when(F.col("kind") == name, ok))
     valid = F.coalesce(~blank & F.col("_v").isNotNull() & checks.otherwise(F.lit(False)), F.lit(False))
     return parsed.withColumn("blank", blank).withColumn("valid", valid).drop("_v")
 
 
-def valid_records(parsed: DataFrame) -> DataFrame:
+def valid_records(parsed: DataFrame, kind: str) -> DataFrame:
     """Typed rows of the valid lines: the record's columns plus source_file and line_no."""
-    return parsed.where("valid").select("record.*", "source_file", "line_no")
+    return parsed.where("valid").select(*record_columns(kind), "source_file", "line_no")
 
 
-def valid_records_with_arrival(parsed: DataFrame) -> DataFrame:
-    return parsed.where("valid").select("record.*", "source_file", "line_no", "arrived_at")
+def valid_records_with_arrival(parsed: DataFrame, kind: str) -> DataFrame:
+    return parsed.where("valid").select(*record_columns(kind), "source_file", "line_no", "arrived_at")
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
@@ -156,4 +179,4 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, quarantine) for one record kind."""
     parsed = parse_lines(lines, kind)
-    return valid_records(parsed), quarantined_lines(parsed)
+    return valid_records(parsed, kind), quarantined_lines(parsed)

@@ -36,7 +36,7 @@ def run(spark, start, landing, tmp_path):
 def test_ingest_customers(spark, landed, tmp_path):
     landing, lines = landed
     out = run(spark, feed_jobs.start_ingest_customers, landing, tmp_path)
-    want = feed.valid_records(feed.parse_lines(lines, "customers"))
+    want = feed.valid_records(feed.parse_lines(lines, "customers"), "customers")
     assert bag(feed_jobs.ingested_customers(spark, out).collect()) == bag(want.collect())
     assert feed_jobs.ingest_quarantine(spark, out).count() == \
         feed.quarantined_lines(feed.parse_lines(lines, "customers")).count()
@@ -45,7 +45,7 @@ def test_ingest_customers(spark, landed, tmp_path):
 def test_customer_spend(spark, landed, tmp_path):
     landing, lines = landed
     out = run(spark, feed_jobs.start_customer_spend, landing, tmp_path)
-    orders = feed.valid_records(feed.parse_lines(lines, "orders"))
+    orders = feed.valid_records(feed.parse_lines(lines, "orders"), "orders")
     want = orders.groupBy(F.col("customer.customer_id").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(money.order_value()).cast("double").alias("total_spend"))
     assert bag(feed_jobs.customer_spend_result(spark, out).collect()) == bag(want.collect())
@@ -54,7 +54,7 @@ def test_customer_spend(spark, landed, tmp_path):
 def test_sales_by_product(spark, landed, tmp_path):
     landing, lines = landed
     out = run(spark, feed_jobs.start_sales_by_product, landing, tmp_path)
-    orders = feed.valid_records(feed.parse_lines(lines, "orders"))
+    orders = feed.valid_records(feed.parse_lines(lines, "orders"), "orders")
     items = orders.select(F.inline("order_items"))
     want = items.groupBy(F.col("product_specs.product.product_id").alias("product_id"),
                          F.col("product_specs.product_name").alias("product_name")).agg(
