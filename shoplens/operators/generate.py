@@ -90,7 +90,13 @@ def _name(seed: int, field: str, key: Column) -> Column:
 
 
 def generate_customers(spark: SparkSession, n: int = 50, seed: int = 0) -> DataFrame:
-    ids = unique_ids(spark, n, seed)
+    """``n`` customers with ids 1..n and independently drawn fields."""
+    return customers_at(spark.range(n).withColumnRenamed("id", "position"), n, seed)
+
+
+def customers_at(positions: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """The customers at positions 0..n-1 of a generated table (batch or stream)."""
+    ids = positions_to_ids(positions, n, seed)
     key = F.col("id")
     first, last = _name(seed, "first", key), _name(seed, "last", key)
     lo_c, hi_c = RANGES["contact_no"]
@@ -106,7 +112,13 @@ def generate_customers(spark: SparkSession, n: int = 50, seed: int = 0) -> DataF
 
 
 def generate_products(spark: SparkSession, n: int = 100, seed: int = 0) -> DataFrame:
-    ids = unique_ids(spark, n, seed)
+    """``n`` product variants with ids 1..n, including sizes -1, 7 and 8 that have no label."""
+    return products_at(spark.range(n).withColumnRenamed("id", "position"), n, seed)
+
+
+def products_at(positions: DataFrame, n: int, seed: int = 0) -> DataFrame:
+    """The products at positions 0..n-1 of a generated table (batch or stream)."""
+    ids = positions_to_ids(positions, n, seed)
     key = F.col("id")
     rows = ids.select(
         F.struct(key.alias("product_id"), choice(seed, "size_id", SIZE_IDS, key).cast("int").alias("size_id"),
@@ -156,16 +168,14 @@ def dense_index(df: DataFrame, name: str = "idx") -> tuple[DataFrame, int]:
     return ordered.select(*cols, (offset + local).alias(name)), total
 
 
-def _order_rows(positions: DataFrame, customer_pool: DataFrame, n_customers: int,
-                product_pool: DataFrame, n_products: int, n: int, seed: int) -> DataFrame:
-    """Orders for positions 0..n-1: one join per item slot keeps this usable on a stream."""
-    orders = positions_to_ids(positions, n, seed).withColumnRenamed("id", "order_id")
+def _with_items(orders: DataFrame, product_pool: DataFrame, n_products: int, seed: int) -> DataFrame:
+    """Add ``order_items`` to rows with an ``order_id``: 1 to 6 items drawn with replacement.
+
+    One equi-join per item slot against the indexed pool (no regrouping), so
+    the same code runs on a stream, where a regroup would need state.
+    """
     oid = F.col("order_id")
-    orders = orders.withColumn("_k", uniform(seed, "items", *RANGES["items"], oid).cast("int")) \
-        .withColumn("_cidx", uniform(seed, "customer", 0, n_customers - 1, oid))
-    cust = customer_pool.select(F.col("idx").alias("_cidx"), F.struct(
-        *[F.col(f.name) for f in schemas.CUSTOMER.fields]).alias("customer"))
-    orders = orders.join(cust, "_cidx", "left")
+    orders = orders.withColumn("_k", uniform(seed, "items", *RANGES["items"], oid).cast("int"))
     product_struct = F.struct(*[F.col(f.name) for f in schemas.PRODUCT.fields])
     pool = product_pool.select(F.col("idx").alias("_pidx"), product_struct.alias("_spec"))
     for slot in range(1, MAX_ITEMS + 1):
@@ -179,8 +189,27 @@ def _order_rows(positions: DataFrame, customer_pool: DataFrame, n_customers: int
                         .alias("order_status_id"))
         orders = orders.withColumn(f"_item{slot}", item).drop("_spec")
     items = F.slice(F.array(*[F.col(f"_item{s}") for s in range(1, MAX_ITEMS + 1)]), 1, F.col("_k"))
-    return orders.select("order_id", "customer", F.col("order_id").alias("payment_id"),
-                         items.alias("order_items"))
+    return orders.withColumn("order_items", items).drop("_k", *[f"_item{s}" for s in range(1, MAX_ITEMS + 1)])
+
+
+def generate_order_items(order_ids: DataFrame, products: DataFrame, seed: int = 0) -> DataFrame:
+    """(order_id, order_items) for the given order ids, items drawn from the orderable products."""
+    prod, n_p = dense_index(orderable_products(products).select(*[f.name for f in schemas.PRODUCT.fields]))
+    if n_p == 0:
+        raise ValueError("no orderable products (size 1 to 6 with stock) to draw items from")
+    return _with_items(order_ids.select("order_id"), prod, n_p, seed)
+
+
+def _order_rows(positions: DataFrame, customer_pool: DataFrame, n_customers: int,
+                product_pool: DataFrame, n_products: int, n: int, seed: int) -> DataFrame:
+    """Orders for positions 0..n-1 (batch or stream)."""
+    orders = positions_to_ids(positions, n, seed).withColumnRenamed("id", "order_id")
+    oid = F.col("order_id")
+    orders = orders.withColumn("_cidx", uniform(seed, "customer", 0, n_customers - 1, oid))
+    cust = customer_pool.select(F.col("idx").alias("_cidx"), F.struct(
+        *[F.col(f.name) for f in schemas.CUSTOMER.fields]).alias("customer"))
+    orders = _with_items(orders.join(cust, "_cidx", "left"), product_pool, n_products, seed)
+    return orders.select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items")
 
 
 def order_pools(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, int, DataFrame, int]:

@@ -1,12 +1,12 @@
-"""A restartable feed of generated orders, appended as comma-ended JSON lines.
-
-A ``rate-micro-batch`` source numbers the orders; each micro-batch turns
-``rows_per_batch`` numbers into orders exactly as
-:func:`shoplens.operators.generate.generate_orders` does (stream-static
-joins against the indexed customer and product pools, one per item slot)
-and the text file sink appends their lines exactly once.  Numbers from n on
-are dropped, so the folder ends with exactly n lines however often the
-query is stopped and started again from its checkpoint.
+"""Restartable feeds of generated records, appended as comma-ended JSON lines.
+
+A ``rate-micro-batch`` source numbers the records; each micro-batch turns
+``rows_per_batch`` numbers into customers, products or orders exactly as the
+batch generators in :mod:`shoplens.operators.generate` do (orders by
+stream-static joins against the indexed customer and product pools, one per
+item slot) and the text file sink appends their lines exactly once.  Numbers
+from n on are dropped, so the folder ends with exactly n lines however often
+the query is stopped and started again from its checkpoint.
 """
 
 from __future__ import annotations
@@ -19,22 +19,38 @@ from shoplens.operators import generate
 from shoplens.sources.json_lines import json_line
 
 
-def start_order_feed(spark: SparkSession, customers: DataFrame, products: DataFrame, out_dir: str,
-                     checkpoint_dir: str, n: int, rows_per_batch: int = 1, seed: int = 0,
-                     pools=None, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the feed; with ``available_now`` one micro-batch runs per start."""
-    cust, n_c, prod, n_p = pools or generate.order_pools(customers, products)
+def start_feed(spark: SparkSession, kind: str, out_dir: str, checkpoint_dir: str, n: int,
+               rows_per_batch: int = 1, seed: int = 0, customers: DataFrame | None = None,
+               products: DataFrame | None = None, pools=None,
+               available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) a feed of ``kind`` 'customers', 'products' or 'orders'."""
     numbers = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
                .option("startTimestamp", 0).load())
     positions = numbers.where(F.col("value") < F.lit(n)).select(F.col("value").alias("position"))
-    orders = generate._order_rows(positions, cust, n_c, prod, n_p, n, seed)
-    lines = orders.select(json_line(orders).alias("value"))
+    if kind == "customers":
+        records = generate.customers_at(positions, n, seed)
+    elif kind == "products":
+        records = generate.products_at(positions, n, seed)
+    elif kind == "orders":
+        cust, n_c, prod, n_p = pools or generate.order_pools(customers, products)
+        records = generate._order_rows(positions, cust, n_c, prod, n_p, n, seed)
+    else:
+        raise ValueError(f"unknown record kind {kind!r}")
+    lines = records.select(json_line(records).alias("value"))
     writer = (lines.writeStream.format("text").option("path", out_dir)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def start_order_feed(spark: SparkSession, customers: DataFrame, products: DataFrame, out_dir: str,
+                     checkpoint_dir: str, n: int, rows_per_batch: int = 1, seed: int = 0,
+                     pools=None, available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) the order feed; with ``available_now`` one micro-batch runs per start."""
+    return start_feed(spark, "orders", out_dir, checkpoint_dir, n, rows_per_batch, seed,
+                      customers, products, pools, available_now)
+
+
 def feed_lines_written(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed lines: order_id and the line text."""
     text = spark.read.text(out_dir)

@@ -60,3 +60,23 @@ def test_feed_stream_equals_batch_after_restarts(spark, data_dir, tmp_path):
     assert all(r.line.endswith(",") for r in got)
     batch = generate.generate_orders(customers, products, 30, seed=4)
     assert sorted(r.line for r in got) == sorted(r[0] for r in batch.select(json_line(batch)).collect())
+
+
+def test_customer_and_product_feeds_equal_their_batch(spark, tmp_path):
+    from shoplens.streaming.order_feed import start_feed
+    for kind, batch in (("customers", generate.generate_customers(spark, 25, seed=9)),
+                        ("products", generate.generate_products(spark, 25, seed=9))):
+        out, checkpoint = str(tmp_path / f"{kind}-lines"), str(tmp_path / f"{kind}-ck")
+        for _ in range(4):
+            query = start_feed(spark, kind, out, checkpoint, n=25, rows_per_batch=10, seed=9)
+            query.awaitTermination()
+        got = sorted(r.value for r in spark.read.text(out).collect())
+        assert got == sorted(r[0] for r in batch.select(json_line(batch)).collect())
+
+
+def test_order_items_for_given_ids(spark):
+    products = generate.generate_products(spark, 40, seed=3)
+    ids = spark.range(1, 21).withColumnRenamed("id", "order_id")
+    items = generate.generate_order_items(ids, products, seed=3).collect()
+    assert sorted(r.order_id for r in items) == list(range(1, 21))
+    assert all(1 <= len(r.order_items) <= 6 for r in items)
