@@ -161,12 +161,17 @@ def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -
     bad_units = F.exists(items, lambda i: F.coalesce(
         (i["quantity"] < 1) | (i["quantity"] > i["product_specs"]["quantity"] + 1), F.lit(True)))
 
-    repeated = (orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
+    # Both key flags are worked out on narrow (order_id, customer id) rows, and the
+    # wide order rows are shuffled once, to meet them.
+    keys = orders.select("order_id", F.col("customer.customer_id").alias("_cid"))
+    repeated = (keys.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
                 .where(F.col("_rows") > 1).select("order_id", F.lit(True).alias("_dup")))
     known = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_known", F.lit(True))
-    flagged = (orders.withColumn("_cid", F.col("customer.customer_id"))
-               .join(repeated, "order_id", "left")
-               .join(known, "_cid", "left"))
+    flags = (keys.distinct().join(repeated, "order_id", "left").join(known, "_cid", "left")
+             .select(F.col("order_id").alias("_oid"), F.col("_cid").alias("_fcid"), "_dup", "_known"))
+    rows = orders.withColumn("_cid", F.col("customer.customer_id"))
+    flagged = rows.join(flags, (rows["order_id"].eqNullSafe(flags["_oid"]))
+                        & rows["_cid"].eqNullSafe(flags["_fcid"]), "left")
     reasons = _reasons(
         ("no_items", F.size(items) == 0),
         ("duplicate_order_id", F.coalesce(F.col("_dup"), F.lit(False))),
