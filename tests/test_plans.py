@@ -63,3 +63,10 @@ def test_feed_parsing_stays_in_the_jvm(spark, tables_dir):
     text = plan(feed.parse_lines(read_table(spark, tables_dir, "feed_lines"), "orders"))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "StartsWith(source_file,landing/orders/)" in text
+
+
+def test_command_line_lists_every_job():
+    from shoplens import run
+    names = set(run.jobs())
+    assert {"premium_customers", "validate_orders", "upsert_orders_from_feed", "order_feed_stream",
+            "analytics_entry", "customer_identity_clusters"} <= names
