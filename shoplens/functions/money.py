@@ -54,7 +54,8 @@ def order_units(items: str = "order_items") -> Column:
 
 
 def item_count(items: str = "order_items") -> Column:
-    return F.coalesce(F.size(F.col(items)), F.lit(0)).cast("int")
+    """Number of items, counted on one leaf array so that no other item field is read."""
+    return F.coalesce(F.size(item_units(items)), F.lit(0)).cast("int")
 
 
 def sum_amount(col: Column | str) -> Column:

@@ -7,15 +7,12 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from shoplens.session import build_session  # noqa: E402
-from shoplens.sources.tables import SHOP_TABLES  # noqa: E402
+from shoplens.session import build_session
+from shoplens.sources.tables import SHOP_TABLES
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Small hand-worked shop: five customers, six products, five orders.
 
-Every expected value in the tests below was worked out by hand from these rows.
+All names, emails and phone numbers are made up for the tests.  Every
+expected value in the tests was worked out by hand from these rows.
 """
 
 from __future__ import annotations

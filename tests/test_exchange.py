@@ -68,6 +68,7 @@ def test_ingest_lookup_lines_is_a_multiset_round_trip(spark, data_dir, scratch):
 
 def test_strict_reader_fails_on_a_bad_line(spark, scratch):
     path = os.path.join(scratch, "bad")
+    # Made-up lines: one good, one blank, one deliberately cut short.
     spark.createDataFrame([('{"gender_id": 1, "gender": "Male"},',), ("",), ('{"gender_id": 2',)],
                           "value string").coalesce(1).write.text(path)
     with pytest.raises(Exception, match="malformed or incomplete"):
