@@ -54,12 +54,14 @@ def lookup_tables(genders: DataFrame, sizes: DataFrame, statuses: DataFrame) ->
 
 
 def label_map(lookup: DataFrame, key: str, label: str,
-              max_entries: int = MAX_MAP_ENTRIES) -> Column | None:
+              max_entries: int | None = None) -> Column | None:
     """The reduced lookup as a literal MAP<INT, STRING>, or None when it is too big.
 
-    Only ``max_entries + 1`` rows are ever fetched, so the driver holds a
-    bounded amount of data whatever the table's size.
+    Only ``max_entries + 1`` rows (default :data:`MAX_MAP_ENTRIES`) are ever
+    fetched, so the driver holds a bounded amount of data whatever the
+    table's size.
     """
+    max_entries = MAX_MAP_ENTRIES if max_entries is None else max_entries
     rows = lookup.select(key, label).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         return None

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import labels
 from shoplens.operators import lookups
 
 CUSTOMER_FIELDS = ("customer_id", "name", "email", "contact_no", "address", "age", "gender_id")
@@ -109,36 +110,65 @@ def _outside(col: Column, bounds: tuple[int, int]) -> Column:
     return col.isNull() | ~col.between(low, high)
 
 
+def _labelled(df: DataFrame, id_col: Column, dim: DataFrame, key: str, label: str) -> tuple[DataFrame, Column]:
+    """(rows, flag column): whether ``id_col`` has a usable label in ``dim``.
+
+    A small lookup becomes a literal id list; a large one is joined, once
+    reduced to its distinct usable ids.
+    """
+    usable = lookups.usable_ids(dim, key, label)
+    if usable is not None:
+        return df, F.coalesce(F.array_contains(usable, id_col), F.lit(False))
+    ids = (dim.where(F.col(key).isNotNull() & labels.usable(F.col(label)).isNotNull())
+           .select(F.col(key).cast("int").alias("_usable_id")).distinct()
+           .withColumn("_has_label", F.lit(True)))
+    joined = df.withColumn("_ref_id", id_col).join(ids, F.col("_ref_id") == F.col("_usable_id"), "left")
+    return joined.drop("_ref_id", "_usable_id"), F.coalesce(F.col("_has_label"), F.lit(False))
+
+
 def check_customers(customers: DataFrame, genders: DataFrame) -> DataFrame:
     """Customers rows plus ``reasons`` and ``valid``."""
-    usable = lookups.usable_ids(genders, "gender_id", "gender")
-    if usable is None:
-        raise ValueError("genders lookup is larger than a decode map allows")
+    rows, has_gender = _labelled(customers, F.col("gender_id"), genders, "gender_id", "gender")
     reasons = _reasons(
         ("null_name", F.col("name").isNull() | F.col("name.first_name").isNull()
          | F.col("name.last_name").isNull()),
         ("null_email", F.col("email").isNull()),
         ("age_out_of_range", _outside(F.col("age"), AGE_RANGE)),
         ("contact_out_of_range", _outside(F.col("contact_no"), CONTACT_RANGE)),
-        ("unknown_gender", ~F.coalesce(F.array_contains(usable, F.col("gender_id")), F.lit(False))))
-    return customers.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+        ("unknown_gender", ~has_gender))
+    return (rows.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+            .select(*customers.columns, "reasons", "valid"))
 
 
 def check_products(products: DataFrame, sizes: DataFrame) -> DataFrame:
     """Products rows plus ``reasons`` and ``valid``."""
-    usable = lookups.usable_ids(sizes, "size_id", "size")
-    if usable is None:
-        raise ValueError("sizes lookup is larger than a decode map allows")
+    rows, has_size = _labelled(products, F.col("product.size_id"), sizes, "size_id", "size")
     expected_flag = F.when(F.col("quantity") == 0, F.lit(0)).otherwise(F.lit(1))
     reasons = _reasons(
-        ("unknown_size", ~F.coalesce(F.array_contains(usable, F.col("product.size_id")), F.lit(False))),
+        ("unknown_size", ~has_size),
         ("null_color", F.col("product.color").isNull()),
         ("null_brand", F.col("brand").isNull()),
         ("null_material", F.col("material").isNull()),
         ("price_out_of_range", _outside(F.col("price"), PRICE_RANGE)),
         ("stock_out_of_range", _outside(F.col("quantity"), STOCK_RANGE)),
         ("flag_mismatch", ~F.col("availability_status").eqNullSafe(expected_flag)))
-    return products.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+    return (rows.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+            .select(*products.columns, "reasons", "valid"))
+
+
+def _unlabelled_status_ids(orders: DataFrame, statuses: DataFrame) -> Column:
+    """Literal array of the item status ids in use that have no usable label."""
+    used = (orders.select(F.explode(F.col("order_items.order_status_id")).alias("id"))
+            .where(F.col("id").isNotNull()).distinct())
+    labelled = (statuses.where(F.col("order_status_id").isNotNull()
+                               & labels.usable(F.col("order_status")).isNotNull())
+                .select(F.col("order_status_id").cast("int").alias("id")).distinct())
+    missing = used.join(labelled, "id", "left_anti")
+    rows = missing.limit(lookups.MAX_MAP_ENTRIES + 1).collect()
+    if len(rows) > lookups.MAX_MAP_ENTRIES:
+        raise ValueError("too many distinct unlabelled status ids to check items against")
+    return F.array(*[F.lit(int(r[0])) for r in rows]).cast("array<int>") if rows \
+        else F.array().cast("array<int>")
 
 
 def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -148,13 +178,17 @@ def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -
     id-only aggregates and attached with joins on those keys; the item rules
     are folds over the item arrays and need no shuffle.
     """
-    usable = lookups.usable_ids(statuses, "order_status_id", "order_status")
-    if usable is None:
-        raise ValueError("order_statuses lookup is larger than a decode map allows")
     low, high = ORDERABLE_SIZES
     items = F.coalesce(F.col("order_items"), F.array())
-    unknown_status = F.exists(items, lambda i: ~F.coalesce(
-        F.array_contains(usable, i["order_status_id"]), F.lit(False)))
+    usable = lookups.usable_ids(statuses, "order_status_id", "order_status")
+    if usable is not None:
+        unknown_status = F.exists(items, lambda i: ~F.coalesce(
+            F.array_contains(usable, i["order_status_id"]), F.lit(False)))
+    else:
+        # Large lookup: only the status ids the items use and that lack a label matter.
+        unusable = _unlabelled_status_ids(orders, statuses)
+        unknown_status = F.exists(items, lambda i: i["order_status_id"].isNull()
+                                  | F.coalesce(F.array_contains(unusable, i["order_status_id"]), F.lit(False)))
     unorderable = F.exists(items, lambda i: F.coalesce(
         ~i["product_specs"]["product"]["size_id"].between(low, high)
         | (i["product_specs"]["quantity"] < 1), F.lit(True)))

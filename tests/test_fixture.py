@@ -107,3 +107,46 @@ def test_conflicting_lookup_labels_fail(spark):
     sized = {r.product.product_id: r.size for r in lookups.products_with_size(products, ok).collect()}
     # A label for -1 wins over 'Unknown'; an empty label is a miss.
     assert sized == {1: "Free", 2: "Invalid size"}
+
+
+def test_join_fallbacks_beyond_the_map_bound(shop, monkeypatch):
+    """Lookups too big for a literal map are joined instead, with the same results."""
+    expected = {
+        "gender": {r.customer_id: r.gender for r in lookups.customers_with_gender(
+            shop["customers"], shop["genders"]).collect()},
+        "size": {r.product.product_id: r.size for r in lookups.products_with_size(
+            shop["products"], shop["sizes"]).collect()},
+        "status": {r.order_id: r.order_statuses for r in lookups.orders_with_statuses(
+            shop["shop_orders"], shop["order_statuses"]).collect()},
+    }
+    monkeypatch.setattr(lookups, "MAX_MAP_ENTRIES", 2)
+    assert lookups.label_map(lookups.lookup_table(shop["genders"], "gender_id", "gender"),
+                             "gender_id", "gender") is None
+    got_gender = {r.customer_id: r.gender for r in lookups.customers_with_gender(
+        shop["customers"], shop["genders"]).collect()}
+    got_size = {r.product.product_id: r.size for r in lookups.products_with_size(
+        shop["products"], shop["sizes"]).collect()}
+    got_status = {r.order_id: r.order_statuses for r in lookups.orders_with_statuses(
+        shop["shop_orders"], shop["order_statuses"]).collect()}
+    assert got_gender == expected["gender"]
+    assert got_size == expected["size"]
+    assert got_status == expected["status"]
+
+
+def test_validation_fallbacks_beyond_the_map_bound(spark, data_dir, monkeypatch):
+    from conftest import bag, tables
+    from shoplens.operators import quality
+    from shoplens.sources.tables import read_table
+    tables_dir = tables(data_dir, "odd")
+    t = {n: read_table(spark, tables_dir, n) for n in ("customers", "products", "shop_orders", "genders",
+                                                       "sizes", "order_statuses")}
+    runs = {
+        "customers": lambda: quality.check_customers(t["customers"], t["genders"]).select("customer_id", "reasons"),
+        "products": lambda: quality.check_products(t["products"], t["sizes"]).select("product", "reasons"),
+        "orders": lambda: quality.check_orders(t["shop_orders"], t["customers"], t["order_statuses"])
+        .select("order_id", "reasons"),
+    }
+    expected = {k: bag(f().collect()) for k, f in runs.items()}
+    monkeypatch.setattr(lookups, "MAX_MAP_ENTRIES", 2)
+    for k, f in runs.items():
+        assert bag(f().collect()) == expected[k], k
