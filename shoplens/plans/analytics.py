@@ -174,3 +174,8 @@ def premium_customers_decoded(spark: SparkSession, tables_dir: str,
     return breakdowns.premium_customers_decoded(_orders(spark, tables_dir),
                                                 read_table(spark, tables_dir, "customers"),
                                                 read_table(spark, tables_dir, "genders"), threshold)
+
+
+def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.return_rate_by_product(_orders(spark, tables_dir),
+                                             read_table(spark, tables_dir, "order_statuses"))
