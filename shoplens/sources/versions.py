@@ -22,18 +22,26 @@ def _fs_and_path(spark: SparkSession, root: str):
     return fs, path
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending (empty if none)."""
+def _listed(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """(version number, committed) for every ``v=<n>`` folder under ``root``."""
     fs, path = _fs_and_path(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         match = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and match and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(match.group(1)))
-    return sorted(found)
+        if status.isDirectory() and match:
+            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            found.append((int(match.group(1)), done))
+    return found
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending (empty if none).
+
+    A folder without ``_SUCCESS`` is a write that never finished and is ignored.
+    """
+    return sorted(n for n, done in _listed(spark, root) if done)
 
 
 def current_path(spark: SparkSession, root: str) -> str | None:
@@ -43,6 +51,6 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 
 
 def next_path(spark: SparkSession, root: str) -> str:
-    """Folder for the next version; the writer commits it with ``_SUCCESS``."""
-    found = versions(spark, root)
-    return f"{root.rstrip('/')}/v={(found[-1] + 1) if found else 1}"
+    """Folder for the next version, past any unfinished one; the writer commits it with ``_SUCCESS``."""
+    numbers = [n for n, _ in _listed(spark, root)]
+    return f"{root.rstrip('/')}/v={max(numbers) + 1 if numbers else 1}"

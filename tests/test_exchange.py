@@ -122,3 +122,14 @@ def test_order_merge_counts(spark, data_dir, scratch):
     kept = [r for r in stored if r.order_id not in winners]
     assert merged.count() == len(kept) + len(winners)
     assert merged.where("from_feed").count() == len(winners)
+
+
+def test_unfinished_version_is_ignored_and_skipped(spark, scratch):
+    root = os.path.join(scratch, "t")
+    df = spark.createDataFrame([(1, "a")], "id int, label string")
+    first = versions.next_path(spark, root)
+    df.write.parquet(first)
+    os.makedirs(os.path.join(root, "v=2"))  # a write that died before committing
+    assert versions.versions(spark, root) == [1]
+    assert versions.current_path(spark, root).endswith("v=1")
+    assert versions.next_path(spark, root).endswith("v=3")
