@@ -5,9 +5,12 @@ customer ids and contact keys (phone number, normalised email).  Labels are
 propagated as minimum customer ids: each round a key takes the smallest
 label among its customers and each customer the smallest label among its
 keys, both as grouped minimums with partial aggregation, so a key shared by
-a third of all customers is reduced before any shuffle.  Rounds repeat
-until no label changes; each round's labels are checkpointed to the shared
-checkpoint folder to keep the lineage short.
+a third of all customers is reduced before any shuffle.  Each round then
+lets every customer jump to its label's own label (pointer jumping), which
+halves long chains, so the number of rounds grows with the logarithm of a
+cluster's length rather than the length.  Rounds repeat until no label
+changes; each round's labels are checkpointed to the shared checkpoint
+folder to keep the lineage short.
 
 Frequent pairs count, per unordered pair of product ids, the distinct order
 ids containing both.  Products in fewer than ``min_orders`` orders cannot be
@@ -47,9 +50,15 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUND
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_label, "key")
                    .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
-        updated = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))
+        stepped = (labels.join(offered, "customer_id", "left")
+                   .select("customer_id", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        parent = stepped.select(F.col("customer_id").alias("_parent"), F.col("label").alias("_grand"))
+        updated = (stepped.join(parent, stepped["label"] == parent["_parent"], "left")
+                   .select("customer_id", F.least("label", F.coalesce("_grand", "label")).alias("label"),
+                           "_old")
+                   .withColumn("_moved", F.col("label") < F.col("_old"))
+                   .drop("_old")
                    .checkpoint())
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")

@@ -124,3 +124,17 @@ def test_repeat_buyer_model_held_out(spark, data_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_repeat", labelCol="label").evaluate(
         test.select(F.col("p_repeat"), F.col("repeat").cast("double").alias("label")))
     assert 0.0 <= auc <= 1.0
+
+
+def test_identity_clusters_on_a_long_chain(spark):
+    # Made-up chain: customer i shares a phone with i+1 (odd i) or an email with i+1 (even i).
+    n = 64
+    rows = []
+    for i in range(1, n + 1):
+        phone = 6000000000 + (i + 1) // 2
+        email = f"m{i // 2}@x.test"
+        rows.append((i, phone, email))
+    customers = spark.createDataFrame([(c, ("F", "L"), e, p, "x", 30, 1) for c, p, e in rows], schemas.CUSTOMER)
+    got = {r.customer_id: r.cluster_id for r in graphs.customer_identity_clusters(customers, max_rounds=12).collect()}
+    assert got == union_find_clusters(rows)
+    assert set(got.values()) == {1}
