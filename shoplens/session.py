@@ -45,6 +45,30 @@ def build_session(master: str | None = "local[*]", app_name: str = "shoplens",
     return spark
 
 
+TARGET_PARTITION_BYTES = 200 * 1024 * 1024
+"""Shuffle partition size to aim for: large enough to amortise task start-up,
+small enough that aggregation and sort buffers fit without heavy spilling."""
+
+
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int) -> dict[str, str]:
+    """Settings for a run over ``input_bytes`` of compressed Parquet on a cluster.
+
+    The initial shuffle partition count covers the input at about 200 MB per
+    partition (at least two waves of tasks); adaptive execution then merges
+    small partitions and splits skewed ones at run time.
+    """
+    slots = max(1, executors * cores_per_executor)
+    partitions = max(2 * slots, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -70,3 +70,11 @@ def test_command_line_lists_every_job():
     names = set(run.jobs())
     assert {"premium_customers", "validate_orders", "upsert_orders_from_feed", "order_feed_stream",
             "analytics_entry", "customer_identity_clusters"} <= names
+
+
+def test_cluster_conf_sizes_partitions_by_input():
+    from shoplens.session import cluster_conf
+    small = cluster_conf(10 * 1024 ** 3, executors=10, cores_per_executor=4)
+    big = cluster_conf(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(big["spark.sql.shuffle.partitions"]) == 524288
