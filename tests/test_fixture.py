@@ -150,3 +150,23 @@ def test_validation_fallbacks_beyond_the_map_bound(spark, data_dir, monkeypatch)
     monkeypatch.setattr(lookups, "MAX_MAP_ENTRIES", 2)
     for k, f in runs.items():
         assert bag(f().collect()) == expected[k], k
+
+
+def test_report_numbers_use_jvm_notation(spark, shop):
+    # Made-up single order worth 14,534,000 rupees: reports switch to scientific form from 10^7.
+    big = spark.createDataFrame(
+        [(1, shop["customers"].first(), 1, [(tuple(shop["products"].first()), 5814, 4)])], schemas.ORDER)
+    line = reports.sales_report_lines(big).first().line
+    assert line.endswith("Total Sales: 5814000.0")
+    bigger = spark.createDataFrame(
+        [(1, shop["customers"].first(), 1, [(tuple(shop["products"].first()), 14534, 4)])], schemas.ORDER)
+    assert reports.sales_report_lines(bigger).first().line.endswith("Total Sales: 1.4534E7")
+
+
+def test_generators_refuse_an_empty_pool(spark, shop):
+    from shoplens.operators import generate
+    no_stock = shop["products"].where("quantity = 0")
+    with pytest.raises(ValueError, match="no orderable products"):
+        generate.generate_orders(shop["customers"], no_stock, 5)
+    with pytest.raises(ValueError, match="no customers"):
+        generate.generate_orders(shop["customers"].limit(0), shop["products"], 5)
