@@ -185,7 +185,7 @@ def duplicate_order_ids(orders: DataFrame) -> DataFrame:
         "order_id", F.col("row_count").cast("bigint"), F.col("versions").cast("bigint"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).  The
+# Expected-result SQL (DuckDB, tables registered as views under their names).  The
 # tests run each against the same Parquet files and compare with the
 # operators above; it computes on flat lists rather than Spark's nested folds.
 
