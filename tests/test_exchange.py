@@ -133,3 +133,25 @@ def test_unfinished_version_is_ignored_and_skipped(spark, scratch):
     assert versions.versions(spark, root) == [1]
     assert versions.current_path(spark, root).endswith("v=1")
     assert versions.next_path(spark, root).endswith("v=3")
+
+
+def test_strict_readers_round_trip_exported_tables(spark, data_dir, scratch):
+    tables_dir = tables(data_dir, "odd")
+    readers = {"customers": json_lines.read_customers, "products": json_lines.read_products,
+               "shop_orders": json_lines.read_orders}
+    for name, reader in readers.items():
+        path = os.path.join(scratch, name)
+        source = read_table(spark, tables_dir, name)
+        json_lines.append_json_lines(source, path)
+        assert bag(reader(spark, path).collect()) == bag(source.collect()), name
+
+
+def test_read_orders_fills_missing_items(spark, scratch):
+    path = os.path.join(scratch, "orders")
+    # Made-up order line without an item list, followed by the usual comma.
+    line = ('{"order_id": 7, "customer": {"customer_id": 1, "name": {"first_name": "A", "last_name": "B"}, '
+            '"email": null, "contact_no": 6000000001, "address": "x", "age": 30, "gender_id": 1}, '
+            '"payment_id": 7},')
+    spark.createDataFrame([(line,)], "value string").write.text(path)
+    rows = json_lines.read_orders(spark, path).collect()
+    assert len(rows) == 1 and rows[0].order_items == []
