@@ -15,7 +15,11 @@ folder to keep the lineage short.
 Frequent pairs count, per unordered pair of product ids, the distinct order
 ids containing both.  Products in fewer than ``min_orders`` orders cannot be
 part of a frequent pair (Apriori), so they are removed before pairs are
-formed inside each order.
+formed inside each order.  An order with at most ``block`` remaining
+products forms its pairs from one sorted id list; a larger order is cut into
+hash blocks of about ``block`` products, and its pairs come from joins on
+(order, block) pairs, so no single task ever holds or pairs up a whole huge
+basket.
 """
 
 from __future__ import annotations
@@ -69,7 +73,36 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUND
     return labels.select("customer_id", F.col("label").alias("cluster_id"))
 
 
-def frequent_product_pairs(orders: DataFrame, min_orders: int = 3) -> DataFrame:
+PAIR_BLOCK = 256
+"""Largest basket paired inside one row; bigger baskets are split into blocks."""
+
+
+def _pairs_in_lists(baskets: DataFrame) -> DataFrame:
+    """(a, b) pairs, a < b, from each order's sorted id list (small baskets)."""
+    per_order = baskets.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
+    n = F.size("ids")
+    pairs = per_order.select(F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+        lambda i: F.transform(F.slice("ids", i + 1, F.greatest(n - i, F.lit(0))),
+                              lambda b: F.struct(F.element_at("ids", i).alias("a"), b.alias("b")))))).alias("p"))
+    return pairs.select(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+
+
+def _pairs_in_blocks(baskets: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
+    """(a, b) pairs, a < b, of big baskets: products hashed into blocks, joined block pair by block pair."""
+    nblocks = sizes.select("order_id", F.ceil(F.col("m") / F.lit(block)).cast("int").alias("nb"))
+    placed = (baskets.join(nblocks, "order_id")
+              .withColumn("blk", F.pmod(F.xxhash64("product_id"), F.col("nb")).cast("int")))
+    block_pairs = (nblocks.select("order_id", "nb", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bi"))
+                   .select("order_id", "bi", F.explode(F.sequence(F.col("bi"), F.col("nb") - 1)).alias("bj")))
+    left = placed.select("order_id", F.col("blk").alias("bi"), F.col("product_id").alias("pa"))
+    right = placed.select("order_id", F.col("blk").alias("bj"), F.col("product_id").alias("pb"))
+    joined = block_pairs.join(left, ["order_id", "bi"]).join(right, ["order_id", "bj"])
+    kept = joined.where((F.col("bi") < F.col("bj")) | (F.col("pa") < F.col("pb")))
+    return kept.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
+
+
+def frequent_product_pairs(orders: DataFrame, min_orders: int = 3, block: int = PAIR_BLOCK) -> DataFrame:
     """(product_a, product_b, orders) for pairs bought together in at least ``min_orders`` orders."""
     baskets = (orders.select("order_id", F.explode(
         F.col("order_items.product_specs.product.product_id")).alias("product_id"))
@@ -77,13 +110,12 @@ def frequent_product_pairs(orders: DataFrame, min_orders: int = 3) -> DataFrame:
     frequent = (baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_orders).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")
-    per_order = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("ids"))
-    n = F.size("ids")
-    pairs = per_order.select(F.explode(F.flatten(F.transform(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: F.transform(F.slice("ids", i + 1, F.greatest(n - i, F.lit(0))),
-                              lambda b: F.struct(F.element_at("ids", i).alias("a"), b.alias("b")))))).alias("p"))
-    counts = pairs.groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b")).agg(
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= 2)
+    small = kept.join(sizes.where(F.col("m") <= block).select("order_id"), "order_id", "left_semi")
+    big_sizes = sizes.where(F.col("m") > block)
+    big = kept.join(big_sizes.select("order_id"), "order_id", "left_semi")
+    pairs = _pairs_in_lists(small).unionByName(_pairs_in_blocks(big, big_sizes, block))
+    counts = pairs.groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b")).agg(
         F.count(F.lit(1)).alias("orders"))
     return counts.where(F.col("orders") >= min_orders)
 

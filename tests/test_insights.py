@@ -138,3 +138,11 @@ def test_identity_clusters_on_a_long_chain(spark):
     got = {r.customer_id: r.cluster_id for r in graphs.customer_identity_clusters(customers, max_rounds=12).collect()}
     assert got == union_find_clusters(rows)
     assert set(got.values()) == {1}
+
+
+@pytest.mark.parametrize("block", [2, 3])
+def test_frequent_pairs_block_path_matches_sql(spark, data_dir, block):
+    tables_dir = tables(data_dir, "sf0.01")
+    got = graphs.frequent_product_pairs(read_table(spark, tables_dir, "shop_orders"), block=block).collect()
+    want = duck(tables_dir).execute(graphs.FREQUENT_PRODUCT_PAIRS_SQL).fetchall()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
