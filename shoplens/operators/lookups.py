@@ -15,9 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, MapType, StringType
-
-from shoplens.functions import labels
+from shoplens.functions import labels, literals
 
 MAX_MAP_ENTRIES = 10_000
 """Largest lookup decoded through a literal map; bigger ones are joined."""
@@ -65,12 +63,7 @@ def label_map(lookup: DataFrame, key: str, label: str,
     rows = lookup.select(key, label).limit(max_entries + 1).collect()
     if len(rows) > max_entries:
         return None
-    map_type = MapType(IntegerType(), StringType(), True)
-    if not rows:
-        return F.create_map().cast(map_type)
-    keys = F.array(*[F.lit(int(r[0])) for r in rows])
-    values = F.array(*[F.lit(r[1]).cast("string") for r in rows])
-    return F.map_from_arrays(keys, values).cast(map_type)
+    return literals.int_string_map([r[0] for r in rows], [r[1] for r in rows])
 
 
 def usable_ids(lookup: DataFrame, key: str, label: str,
@@ -80,9 +73,7 @@ def usable_ids(lookup: DataFrame, key: str, label: str,
             .select(key).limit(max_entries + 1).collect())
     if len(rows) > max_entries:
         return None
-    if not rows:
-        return F.array().cast("array<int>")
-    return F.array(*[F.lit(int(r[0])) for r in rows]).cast("array<int>")
+    return literals.int_array([r[0] for r in rows])
 
 
 def customers_with_gender(customers: DataFrame, genders: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import labels
+from shoplens.functions import labels, literals
 from shoplens.operators import lookups
 
 CUSTOMER_FIELDS = ("customer_id", "name", "email", "contact_no", "address", "age", "gender_id")
@@ -167,8 +167,7 @@ def _unlabelled_status_ids(orders: DataFrame, statuses: DataFrame) -> Column:
     rows = missing.limit(lookups.MAX_MAP_ENTRIES + 1).collect()
     if len(rows) > lookups.MAX_MAP_ENTRIES:
         raise ValueError("too many distinct unlabelled status ids to check items against")
-    return F.array(*[F.lit(int(r[0])) for r in rows]).cast("array<int>") if rows \
-        else F.array().cast("array<int>")
+    return literals.int_array([r[0] for r in rows])
 
 
 def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -170,3 +170,12 @@ def test_generators_refuse_an_empty_pool(spark, shop):
         generate.generate_orders(shop["customers"], no_stock, 5)
     with pytest.raises(ValueError, match="no customers"):
         generate.generate_orders(shop["customers"].limit(0), shop["products"], 5)
+
+
+def test_empty_lookup_decodes_everything_as_missing(spark, shop):
+    empty = spark.createDataFrame([], schemas.GENDER)
+    got = {r.gender for r in lookups.customers_with_gender(shop["customers"], empty).collect()}
+    assert got == {"Unknown"}
+    statuses = spark.createDataFrame([], schemas.ORDER_STATUS)
+    decoded = lookups.orders_with_statuses(shop["shop_orders"], statuses).collect()
+    assert all(set(r.order_statuses) == {""} for r in decoded)
