@@ -1,11 +1,12 @@
 """Merging landed records into stored tables: the latest arrival per key wins.
 
-The winner per key is chosen with ``max_by`` over (arrived_at, source_file,
-line_no).  It is an ordinary aggregate with map-side partial aggregation, so
-a key that recurs in a third of all lines is reduced before the shuffle
-instead of being gathered in one task.  Stored rows whose key has a winner
-are removed with an anti-join, and winners are added with
-``from_feed = true``.  Merging the same feed twice gives the same rows.
+The latest (arrived_at, source_file, line_no) per key is a ``max`` aggregate
+over those small columns, with map-side partial aggregation, so a key that
+recurs in a third of all lines is reduced before the shuffle instead of
+being gathered in one task; the winning records are then picked by a
+semi-join on key and arrival.  Stored rows whose key has a winner are
+removed with an anti-join, and winners are added with ``from_feed = true``.
+Merging the same feed twice gives the same rows.
 """
 
 from __future__ import annotations
@@ -32,18 +33,15 @@ def latest_per_key(records: DataFrame, keys: list[Column], record_cols: list[str
     keyed = records.select(*named, *[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in record_cols])
     latest = (keyed.groupBy(*key_names)
               .agg(F.max(F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("_a"))
-              .select(*key_names, *[F.col(f"_a.{c}").alias(c) for c in ARRIVAL_ORDER]))
+              .select(*[F.col(k).alias(f"_latest{k}") for k in key_names],
+                      *[F.col(f"_a.{c}").alias(f"_latest_{c}") for c in ARRIVAL_ORDER]))
     cond = reduce(lambda a, b: a & b,
-                  [keyed[k].eqNullSafe(latest[k]) for k in key_names]
-                  + [keyed[c] == latest[c] for c in ARRIVAL_ORDER])
+                  [F.col(k).eqNullSafe(F.col(f"_latest{k}")) for k in key_names]
+                  + [F.col(c) == F.col(f"_latest_{c}") for c in ARRIVAL_ORDER])
     picked = keyed.join(latest, cond, "left_semi")
     return picked.dropDuplicates(key_names).select(*record_cols)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[tuple[Column, Column]]) -> Column:
-    return reduce(lambda a, b: a & b, [lk.eqNullSafe(rk) for lk, rk in keys])
-
-
 def upsert(stored: DataFrame, winners: DataFrame, key_exprs, record_cols: list[str]) -> DataFrame:
     """Stored rows without a winner (flag kept) plus the winners (``from_feed`` true).
 
