@@ -80,3 +80,25 @@ def test_order_items_for_given_ids(spark):
     items = generate.generate_order_items(ids, products, seed=3).collect()
     assert sorted(r.order_id for r in items) == list(range(1, 21))
     assert all(1 <= len(r.order_items) <= 6 for r in items)
+
+
+def test_generate_write_read_analyse(spark, tmp_path):
+    from conftest import bag
+    from shoplens.operators import lookups, orders as order_ops
+    from shoplens.sources import json_lines
+    customers = generate.generate_customers(spark, 60, seed=11)
+    products = generate.generate_products(spark, 80, seed=11)
+    orders = generate.generate_orders(customers, products, 200, seed=11)
+    genders = generate.generate_dimension(spark, "gender")
+    paths = {name: str(tmp_path / name) for name in ("customers", "products", "orders", "genders")}
+    for name, df in (("customers", customers), ("products", products), ("orders", orders), ("genders", genders)):
+        json_lines.append_json_lines(df, paths[name])
+    back = {"customers": json_lines.read_customers(spark, paths["customers"]),
+            "products": json_lines.read_products(spark, paths["products"]),
+            "orders": json_lines.read_orders(spark, paths["orders"]),
+            "genders": json_lines.read_dimension(spark, paths["genders"], "gender")}
+    for fn in (order_ops.customer_spend, order_ops.retention_rate, order_ops.sales_by_product):
+        assert bag(fn(back["orders"]).collect()) == bag(fn(orders).collect())
+    decoded = lookups.customers_with_gender(back["customers"], back["genders"])
+    assert {r.gender for r in decoded.collect()} <= {"Male", "Female", "Others"}
+    assert bag(back["products"].collect()) == bag(products.collect())
