@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 _BATCH = re.compile(r"^batch=(\d+)-[0-9a-f]+$")
 
@@ -50,7 +51,8 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed batches, one folder per batch id, with a ``batch_id`` column."""
     folders = [path for _, path in sorted(committed_batches(spark, root).items())]
     if not folders:
-        return spark.createDataFrame([], schema.add("batch_id", "bigint"))
+        empty = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+        return spark.createDataFrame([], empty)
     return spark.read.parquet(*folders)
 
 

@@ -83,3 +83,26 @@ def test_arrivals_by_window(spark, landed, tmp_path):
     got = feed_jobs.arrivals_by_window_result(spark, out)
     assert bag(got.collect()) == bag(want.collect())
     assert got.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_batch_sink_skips_a_replayed_batch(spark, tmp_path):
+    from shoplens.streaming import batch_sink
+    root = str(tmp_path / "sink")
+    rows = spark.createDataFrame([(1, 10)], "k long, v long")
+    batch_sink.append_batch(rows, 0, root)
+    batch_sink.append_batch(rows.withColumn("v", F.lit(99).cast("long")), 0, root)  # replay of batch 0
+    batch_sink.append_batch(rows.withColumn("v", F.lit(20).cast("long")), 1, root)
+    # A batch folder without _SUCCESS (a write that died) is ignored.
+    (tmp_path / "sink" / "batch=2-deadbeef0000").mkdir()
+    updates = batch_sink.read_batches(spark, root, rows.schema)
+    assert sorted((r.k, r.v, r.batch_id) for r in updates.collect()) == [(1, 10, 0), (1, 20, 1)]
+    latest = batch_sink.latest_per_key(updates, ["k"]).collect()
+    assert [(r.k, r.v) for r in latest] == [(1, 20)]
+
+
+def test_empty_sink_reads_as_empty_twice(spark, tmp_path):
+    from shoplens.streaming import batch_sink
+    schema = feed_jobs.CUSTOMER_SPEND_SCHEMA
+    for _ in range(2):
+        assert batch_sink.read_batches(spark, str(tmp_path / "none"), schema).count() == 0
+    assert [f.name for f in schema.fields] == ["customer_id", "orders", "total_spend"]
