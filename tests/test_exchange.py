@@ -154,3 +154,25 @@ def test_read_orders_fills_missing_items(spark, scratch):
     spark.createDataFrame([(line,)], "value string").write.text(path)
     rows = json_lines.read_orders(spark, path).collect()
     assert len(rows) == 1 and rows[0].order_items == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_order_merge_content_matches_plain_python(spark, data_dir, scratch, scale):
+    from decimal import Decimal
+    tables_dir = tables(data_dir, scale)
+    merged = merges.upsert_orders_from_feed(spark, tables_dir, os.path.join(scratch, "orders"))
+    winners = latest_per_key(_feed_rows(spark, tables_dir, "orders"), lambda o: o["order_id"])
+
+    def total(items):
+        return float(sum((Decimal(str(float(i["product_specs"]["price"]))).quantize(Decimal("0.01"))
+                          * i["quantity"] for i in items), Decimal(0)))
+
+    want = []
+    for r in read_table(spark, tables_dir, "shop_orders").collect():
+        if r.order_id not in winners:
+            items = [i.asDict(True) for i in r.order_items]
+            want.append((r.order_id, r.customer.customer_id, r.payment_id, len(items), total(items), False))
+    for o in winners.values():
+        want.append((o["order_id"], o["customer"]["customer_id"], o["payment_id"], len(o["order_items"]),
+                     total(o["order_items"]), True))
+    assert bag(merged.collect()) == bag(want)
