@@ -120,6 +120,29 @@ def frequent_product_pairs(orders: DataFrame, min_orders: int = 3, block: int =
     return counts.where(F.col("orders") >= min_orders)
 
 
+def product_pair_lift(orders: DataFrame, min_orders: int = 3, block: int = PAIR_BLOCK) -> DataFrame:
+    """Frequent pairs with each product's order support, confidence a->b and lift.
+
+    With N orders holding items, n_a orders containing a and n_ab both:
+    confidence = n_ab / n_a and lift = n_ab * N / (n_a * n_b); a lift above 1
+    means the pair sells together more often than independent choice would.
+    """
+    baskets = (orders.select("order_id", F.explode(
+        F.col("order_items.product_specs.product.product_id")).alias("product_id"))
+        .distinct())
+    support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.select(F.count_distinct("order_id")).scalar()
+    pairs = frequent_product_pairs(orders, min_orders, block)
+    a = support.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
+    b = support.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))
+    joined = pairs.join(a, "product_a").join(b, "product_b")
+    return joined.select(
+        "product_a", "product_b", "orders", "orders_a", "orders_b",
+        (F.col("orders").cast("double") / F.col("orders_a").cast("double")).alias("confidence_a_to_b"),
+        (F.col("orders").cast("double") * total.cast("double")
+         / (F.col("orders_a").cast("double") * F.col("orders_b").cast("double"))).alias("lift"))
+
+
 FREQUENT_PRODUCT_PAIRS_SQL = """
 WITH b AS (SELECT DISTINCT order_id, UNNEST(order_items).product_specs.product.product_id AS pid
            FROM shop_orders)
@@ -127,3 +150,17 @@ SELECT x.pid AS product_a, y.pid AS product_b, COUNT(*) AS orders
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.pid < y.pid
 GROUP BY 1, 2 HAVING COUNT(*) >= 3
 """
+
+PRODUCT_PAIR_LIFT_SQL = """
+WITH b AS (SELECT DISTINCT order_id, UNNEST(order_items).product_specs.product.product_id AS pid
+           FROM shop_orders),
+s AS (SELECT pid, COUNT(*) AS n FROM b GROUP BY pid),
+t AS (SELECT COUNT(DISTINCT order_id) AS total FROM b),
+p AS (SELECT x.pid AS product_a, y.pid AS product_b, COUNT(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.pid < y.pid
+      GROUP BY 1, 2 HAVING COUNT(*) >= 3)
+SELECT p.product_a, p.product_b, p.orders, sa.n AS orders_a, sb.n AS orders_b,
+       CAST(p.orders AS DOUBLE) / sa.n AS confidence_a_to_b,
+       CAST(p.orders AS DOUBLE) * t.total / (CAST(sa.n AS DOUBLE) * sb.n) AS lift
+FROM p JOIN s sa ON sa.pid = p.product_a JOIN s sb ON sb.pid = p.product_b, t
+"""
