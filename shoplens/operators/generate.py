@@ -192,12 +192,36 @@ def _with_items(orders: DataFrame, product_pool: DataFrame, n_products: int, see
     return orders.withColumn("order_items", items).drop("_k", *[f"_item{s}" for s in range(1, MAX_ITEMS + 1)])
 
 
+def _items_regrouped(order_ids: DataFrame, product_pool: DataFrame, n_products: int, seed: int) -> DataFrame:
+    """(order_id, order_items) for a batch: explode item slots, one pool join, regroup per order.
+
+    Three shuffles whatever the item count, against one growing join per slot
+    in :func:`_with_items`; each order's list holds at most six items.
+    """
+    oid = F.col("order_id")
+    slots = (order_ids.select("order_id")
+             .withColumn("_k", uniform(seed, "items", *RANGES["items"], oid).cast("int"))
+             .select("order_id", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("slot")))
+    slots = slots.withColumn("_pidx", uniform(seed, "product", 0, n_products - 1, oid, F.col("slot")))
+    pool = product_pool.select(F.col("idx").alias("_pidx"),
+                               F.struct(*[F.col(f.name) for f in schemas.PRODUCT.fields]).alias("_spec"))
+    joined = slots.join(pool, "_pidx")
+    stock = F.col("_spec.quantity")
+    item = F.struct(F.col("_spec").alias("product_specs"),
+                    uniform_upto(seed, "units", 1, stock + 1, oid, F.col("slot")).cast("int").alias("quantity"),
+                    uniform(seed, "status", *RANGES["status"], oid, F.col("slot")).cast("int")
+                    .alias("order_status_id"))
+    grouped = joined.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("slot", item.alias("item"))))
+                                             .alias("_items"))
+    return grouped.select("order_id", F.transform("_items", lambda x: x["item"]).alias("order_items"))
+
+
 def generate_order_items(order_ids: DataFrame, products: DataFrame, seed: int = 0) -> DataFrame:
     """(order_id, order_items) for the given order ids, items drawn from the orderable products."""
     prod, n_p = dense_index(orderable_products(products).select(*[f.name for f in schemas.PRODUCT.fields]))
     if n_p == 0:
         raise ValueError("no orderable products (size 1 to 6 with stock) to draw items from")
-    return _with_items(order_ids.select("order_id"), prod, n_p, seed)
+    return _items_regrouped(order_ids, prod, n_p, seed)
 
 
 def _order_rows(positions: DataFrame, customer_pool: DataFrame, n_customers: int,
@@ -224,7 +248,17 @@ def order_pools(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, i
 
 
 def generate_orders(customers: DataFrame, products: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
-    """``n`` orders with ids 1..n, each drawn from the pools as described above."""
+    """``n`` orders with ids 1..n, each drawn from the pools as described above.
+
+    Same rows as the streaming feed; a batch regroups items per order instead
+    of joining once per item slot.
+    """
     cust, n_c, prod, n_p = order_pools(customers, products)
     positions = customers.sparkSession.range(n).withColumnRenamed("id", "position")
-    return _order_rows(positions, cust, n_c, prod, n_p, n, seed)
+    ids = positions_to_ids(positions, n, seed).select(F.col("id").alias("order_id"))
+    items = _items_regrouped(ids, prod, n_p, seed)
+    customer = cust.select(F.col("idx").alias("_cidx"), F.struct(
+        *[F.col(f.name) for f in schemas.CUSTOMER.fields]).alias("customer"))
+    with_customer = (items.withColumn("_cidx", uniform(seed, "customer", 0, n_c - 1, F.col("order_id")))
+                     .join(customer, "_cidx"))
+    return with_customer.select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items")
