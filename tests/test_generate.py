@@ -102,3 +102,20 @@ def test_generate_write_read_analyse(spark, tmp_path):
     decoded = lookups.customers_with_gender(back["customers"], back["genders"])
     assert {r.gender for r in decoded.collect()} <= {"Male", "Female", "Others"}
     assert bag(back["products"].collect()) == bag(products.collect())
+
+
+def test_orders_do_not_depend_on_shuffle_partitions(spark, data_dir):
+    tables_dir = tables(data_dir, "sf0.001")
+    customers = read_table(spark, tables_dir, "customers")
+    products = read_table(spark, tables_dir, "products")
+
+    def lines():
+        orders = generate.generate_orders(customers, products, 500, seed=5)
+        return sorted(r[0] for r in orders.select(json_line(orders)).collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = lines()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "37")
+        assert lines() == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
