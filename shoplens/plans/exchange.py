@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.operators import lookups
+from shoplens.operators import feed_trends, lookups
 from shoplens.session import new_work_dir
 from shoplens.sources import feed, json_lines
 from shoplens.sources.tables import read_table
@@ -49,6 +49,11 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _write_ingest(spark, read_table(spark, tables_dir, "feed_lines"), "orders", out_dir)
 
 
+def order_value_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed order lines, orders, customers and order value per UTC arrival week."""
+    return feed_trends.order_value_by_week(read_table(spark, tables_dir, "feed_lines"))
+
+
 def export_json_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append customers, products and orders to one folder each as comma-ended JSON lines."""
     out = out_dir or new_work_dir(spark, "export")

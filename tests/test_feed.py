@@ -70,3 +70,27 @@ def test_orders_without_items_read_as_empty(spark):
     valid, quarantine = feed.ingest_lines(lines, "orders")
     assert quarantine.count() == 0
     assert valid.first().order_items == []
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_order_value_by_week_matches_plain_python(spark, data_dir, scale):
+    import datetime as dt
+    from decimal import Decimal
+    from shoplens.operators.feed_trends import order_value_by_week
+    lines = read_table(spark, tables(data_dir, scale), "feed_lines")
+    want = {}
+    for r in lines.where(F.col("source_file").startswith("landing/orders/")).collect():
+        status, obj = classify(r.value, "orders")
+        if status != "valid":
+            continue
+        at = r.arrived_at.astimezone(dt.timezone.utc)
+        monday = (at - dt.timedelta(days=at.weekday())).replace(hour=0, minute=0, second=0, microsecond=0)
+        w = want.setdefault(monday, [0, set(), set(), Decimal(0)])
+        w[0] += 1
+        w[1].add(obj["order_id"])
+        w[2].add(obj["customer"]["customer_id"])
+        w[3] += sum(Decimal(str(float(i["product_specs"]["price"]))).quantize(Decimal("0.01")) * i["quantity"]
+                    for i in obj["order_items"])
+    got = {r.week_start.astimezone(dt.timezone.utc): (r.order_lines, r.orders, r.customers, r.order_value)
+           for r in order_value_by_week(lines).collect()}
+    assert got == {k: (v[0], len(v[1]), len(v[2]), float(v[3])) for k, v in want.items()}
