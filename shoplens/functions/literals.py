@@ -18,6 +18,11 @@ def int_array(values: list[int]) -> Column:
     return F.from_json(F.lit(json.dumps([int(v) for v in values])), "array<int>")
 
 
+def long_array(values: list[int]) -> Column:
+    """A constant ARRAY<BIGINT>."""
+    return F.from_json(F.lit(json.dumps([int(v) for v in values])), "array<bigint>")
+
+
 def int_string_map(keys: list[int], values: list[str | None]) -> Column:
     """A constant MAP<INT, STRING>; keys must be distinct and not null."""
     return F.map_from_arrays(int_array(keys),

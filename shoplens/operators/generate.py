@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.functions import literals
 from shoplens.operators.inventory import orderable_products, with_availability
 from shoplens.session import checkpoint_root
 
@@ -163,7 +164,7 @@ def dense_index(df: DataFrame, name: str = "idx") -> tuple[DataFrame, int]:
         total += by_pid.get(pid, 0)
     if not offsets:
         return ordered.select(*cols, F.lit(None).cast("bigint").alias(name)), 0
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_pid") + 1)
+    offset = F.element_at(literals.long_array(offsets), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return ordered.select(*cols, (offset + local).alias(name)), total
 
@@ -224,9 +225,9 @@ def generate_order_items(order_ids: DataFrame, products: DataFrame, seed: int =
     return _items_regrouped(order_ids, prod, n_p, seed)
 
 
-def _order_rows(positions: DataFrame, customer_pool: DataFrame, n_customers: int,
-                product_pool: DataFrame, n_products: int, n: int, seed: int) -> DataFrame:
-    """Orders for positions 0..n-1 (batch or stream)."""
+def orders_at(positions: DataFrame, customer_pool: DataFrame, n_customers: int,
+              product_pool: DataFrame, n_products: int, n: int, seed: int) -> DataFrame:
+    """The orders at positions 0..n-1 of a generated table, one join per item slot (usable on a stream)."""
     orders = positions_to_ids(positions, n, seed).withColumnRenamed("id", "order_id")
     oid = F.col("order_id")
     orders = orders.withColumn("_cidx", uniform(seed, "customer", 0, n_customers - 1, oid))

@@ -33,7 +33,7 @@ def start_feed(spark: SparkSession, kind: str, out_dir: str, checkpoint_dir: str
         records = generate.products_at(positions, n, seed)
     elif kind == "orders":
         cust, n_c, prod, n_p = pools or generate.order_pools(customers, products)
-        records = generate._order_rows(positions, cust, n_c, prod, n_p, n, seed)
+        records = generate.orders_at(positions, cust, n_c, prod, n_p, n, seed)
     else:
         raise ValueError(f"unknown record kind {kind!r}")
     lines = records.select(json_line(records).alias("value"))
