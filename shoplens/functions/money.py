@@ -42,14 +42,16 @@ def order_value(items: str = "order_items") -> Column:
     """Sum of units times embedded price over an order's items; 0 without items."""
     values = F.zip_with(item_units(items), item_prices(items),
                         lambda u, p: (p.cast(PRICE) * u).cast(AMOUNT))
-    total = F.aggregate(values, F.lit(0).cast(AMOUNT), lambda acc, x: (acc + x).cast(AMOUNT))
+    # Like SQL SUM, an item whose value is null is skipped rather than voiding the total.
+    total = F.aggregate(values, F.lit(0).cast(AMOUNT),
+                        lambda acc, x: (acc + F.coalesce(x, F.lit(0).cast(AMOUNT))).cast(AMOUNT))
     return F.coalesce(total, F.lit(0).cast(AMOUNT))
 
 
 def order_units(items: str = "order_items") -> Column:
     """Total units bought over an order's items, as BIGINT; 0 without items."""
     units = F.aggregate(item_units(items), F.lit(0).cast("bigint"),
-                        lambda acc, x: acc + x.cast("bigint"))
+                        lambda acc, x: acc + F.coalesce(x.cast("bigint"), F.lit(0).cast("bigint")))
     return F.coalesce(units, F.lit(0).cast("bigint"))
 
 

@@ -179,3 +179,12 @@ def test_empty_lookup_decodes_everything_as_missing(spark, shop):
     statuses = spark.createDataFrame([], schemas.ORDER_STATUS)
     decoded = lookups.orders_with_statuses(shop["shop_orders"], statuses).collect()
     assert all(set(r.order_statuses) == {""} for r in decoded)
+
+
+def test_an_item_without_price_is_skipped_like_sql_sum(spark, shop):
+    # Made-up order whose second item lost its price: the total keeps the first item only.
+    product = tuple(shop["products"].first())
+    no_price = (product[0], product[1], product[2], product[3], None, product[5], product[6])
+    rows = [(5, shop["customers"].first(), 5, [(product, 2, 1), (no_price, 3, 1)])]
+    o = spark.createDataFrame(rows, schemas.ORDER)
+    assert [tuple(r) for r in orders.order_totals(o).collect()] == [(5, 2 * product[4])]
