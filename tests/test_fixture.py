@@ -188,3 +188,22 @@ def test_an_item_without_price_is_skipped_like_sql_sum(spark, shop):
     rows = [(5, shop["customers"].first(), 5, [(product, 2, 1), (no_price, 3, 1)])]
     o = spark.createDataFrame(rows, schemas.ORDER)
     assert [tuple(r) for r in orders.order_totals(o).collect()] == [(5, 2 * product[4])]
+
+
+def test_whole_job_report_sections(shop):
+    from shoplens.plans.analytics_job import report_lines
+    lines = report_lines(shop["customers"], shop["genders"], shop["products"], shop["sizes"],
+                         shop["shop_orders"], shop["order_statuses"]).collect()
+    by_section = {}
+    for r in lines:
+        by_section.setdefault(r.section, []).append(r.line)
+    assert len(by_section["customers_with_gender"]) == 5
+    assert len(by_section["inventory"]) == 6
+    assert by_section["color_count"] == ["color=Black, product_count=2"]
+    assert by_section["top_color"] == ["color=Black, product_count=2"]
+    assert by_section["order_total"] == ["order_id=82, order_total=15500.0"]
+    assert by_section["premium_customers"] == ["customer_id=2, total_spend=500000.0"]
+    assert sorted(by_section["retention"]) == ["Retention Rate: 25.0", "Total No Of Customers: 4",
+                                               "Total No Of Customers With More Than One Order: 1"]
+    assert len(by_section["sales"]) == 3
+    assert any('order_statuses=["Delivered","","Cancelled"]' in line for line in by_section["orders_with_statuses"])
