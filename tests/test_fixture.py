@@ -203,7 +203,7 @@ def test_whole_job_report_sections(shop):
     assert by_section["top_color"] == ["color=Black, product_count=2"]
     assert by_section["order_total"] == ["order_id=82, order_total=15500.0"]
     assert by_section["premium_customers"] == ["customer_id=2, total_spend=500000.0"]
-    assert sorted(by_section["retention"]) == ["Retention Rate: 25.0", "Total No Of Customers: 4",
-                                               "Total No Of Customers With More Than One Order: 1"]
+    assert sorted(by_section["retention"]) == sorted([
+        "Total No Of Customers: 4", "Total No Of Customers With More Than One Order: 1", "Retention Rate: 25.0"])
     assert len(by_section["sales"]) == 3
     assert any('order_statuses=["Delivered","","Cancelled"]' in line for line in by_section["orders_with_statuses"])
