@@ -112,21 +112,28 @@ def sales_by_product(orders: DataFrame) -> DataFrame:
 
 
 def customer_order_stats(orders: DataFrame) -> DataFrame:
-    """Per snapshot customer: order rows, distinct orders, items, units, spend, average value."""
+    """Per snapshot customer: order rows, distinct orders, items, units, spend, average value.
+
+    Rows are first reduced per (customer, order id), then per customer, so the
+    distinct count needs no row expansion and copies collapse early.
+    """
     facts = orders.select(
         "order_id",
         F.col("customer.customer_id").alias("customer_id"),
         money.item_count().cast("bigint").alias("items"),
         money.order_units().alias("units"),
         money.order_value().alias("value"))
-    agg = facts.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct("order_id").alias("distinct_orders"),
+    per_order = facts.groupBy("customer_id", "order_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("items").alias("items"),
+        F.sum("units").alias("units"), F.sum("value").alias("spend"))
+    agg = per_order.groupBy("customer_id").agg(
+        F.sum("rows").alias("order_count"),
+        F.count(F.lit(1)).alias("distinct_orders"),
         F.sum("items").alias("items"),
         F.sum("units").alias("units"),
-        F.sum("value").alias("spend"))
+        F.sum("spend").alias("spend"))
     return agg.select(
-        "customer_id", "order_count", F.col("distinct_orders").cast("bigint"),
+        "customer_id", F.col("order_count").cast("bigint"), F.col("distinct_orders").cast("bigint"),
         F.col("items").cast("bigint"), F.col("units").cast("bigint"),
         F.col("spend").cast("double").alias("total_spend"),
         (F.col("spend").cast("double") / F.col("order_count").cast("double")).alias("avg_order_value"))

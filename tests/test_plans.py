@@ -78,3 +78,10 @@ def test_cluster_conf_sizes_partitions_by_input():
     big = cluster_conf(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(big["spark.sql.shuffle.partitions"]) == 524288
+
+
+@pytest.mark.parametrize("job", [analytics.customer_order_stats, analytics.spend_by_gender,
+                                 analytics.spend_by_address, analytics.sales_by_brand])
+def test_distinct_counts_need_no_row_expansion(spark, tables_dir, job):
+    text = plan(job(spark, tables_dir))
+    assert "Expand" not in text
