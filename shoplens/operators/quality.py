@@ -50,7 +50,8 @@ def customer_snapshot_drift(orders: DataFrame, customers: DataFrame) -> DataFram
                .distinct())
     unmatched = snaps.join(current, (snaps["customer_id"] == current["cid"])
                            & snaps["snap"].eqNullSafe(current["cur"]), "left_anti")
-    known = customers.select("customer_id").distinct()
+    # Known ids come from the same distinct snapshots, so customers is scanned once.
+    known = current.select(F.col("cid").alias("customer_id")).distinct()
     return unmatched.join(known, "customer_id", "left_semi").select("order_id", "customer_id")
 
 
