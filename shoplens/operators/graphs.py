@@ -111,9 +111,10 @@ def frequent_product_pairs(orders: DataFrame, min_orders: int = 3, block: int =
                 .where(F.col("n") >= min_orders).select("product_id"))
     kept = baskets.join(frequent, "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= 2)
-    small = kept.join(sizes.where(F.col("m") <= block).select("order_id"), "order_id", "left_semi")
+    sized = kept.join(sizes, "order_id")
+    small = sized.where(F.col("m") <= block).select("order_id", "product_id")
+    big = sized.where(F.col("m") > block).select("order_id", "product_id")
     big_sizes = sizes.where(F.col("m") > block)
-    big = kept.join(big_sizes.select("order_id"), "order_id", "left_semi")
     pairs = _pairs_in_lists(small).unionByName(_pairs_in_blocks(big, big_sizes, block))
     counts = pairs.groupBy(F.col("a").alias("product_a"), F.col("b").alias("product_b")).agg(
         F.count(F.lit(1)).alias("orders"))
