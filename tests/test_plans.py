@@ -85,3 +85,16 @@ def test_cluster_conf_sizes_partitions_by_input():
 def test_distinct_counts_need_no_row_expansion(spark, tables_dir, job):
     text = plan(job(spark, tables_dir))
     assert "Expand" not in text
+
+
+def test_label_decoding_adds_no_join_or_shuffle(spark, tables_dir):
+    from shoplens.operators import lookups
+    from shoplens.sources.tables import read_table
+    decoded = lookups.customers_with_gender(read_table(spark, tables_dir, "customers"),
+                                            read_table(spark, tables_dir, "genders"))
+    text = plan(decoded)
+    assert "Join" not in text and "Exchange" not in text
+    statuses = lookups.orders_with_statuses(read_table(spark, tables_dir, "shop_orders"),
+                                            read_table(spark, tables_dir, "order_statuses"))
+    text = plan(statuses)
+    assert "Join" not in text and "Exchange" not in text
