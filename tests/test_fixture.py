@@ -207,3 +207,11 @@ def test_whole_job_report_sections(shop):
         "Total No Of Customers: 4", "Total No Of Customers With More Than One Order: 1", "Retention Rate: 25.0"])
     assert len(by_section["sales"]) == 3
     assert any('order_statuses=["Delivered","","Cancelled"]' in line for line in by_section["orders_with_statuses"])
+
+
+def test_top_color_without_colours_gives_no_rows(spark, shop):
+    empty = spark.createDataFrame([], schemas.PRODUCT)
+    assert inventory.top_color(empty).count() == 0
+    no_colour = spark.createDataFrame([((1, 1, None), "Shirt", None, None, 1000.0, 1, 1)], schemas.PRODUCT)
+    assert inventory.top_color(no_colour).count() == 0
+    assert [tuple(r) for r in inventory.color_counts(no_colour).collect()] == [(None, 1)]
