@@ -9,8 +9,9 @@ a third of all customers is reduced before any shuffle.  Each round then
 lets every customer jump to its label's own label (pointer jumping), which
 halves long chains, so the number of rounds grows with the logarithm of a
 cluster's length rather than the length.  Rounds repeat until no label
-changes; each round's labels are checkpointed to the shared checkpoint
-folder to keep the lineage short.
+changes.  Edges and labels live in bucketed tables in the shared checkpoint
+folder, so the rounds never re-shuffle the edge list and each round's
+written labels keep the lineage short.
 
 Frequent pairs count, per unordered pair of product ids, the distinct order
 ids containing both.  Products in fewer than ``min_orders`` orders cannot be
@@ -24,10 +25,12 @@ basket.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import checkpoint_root
+from shoplens.session import new_work_dir
 
 MAX_ROUNDS = 100
 
@@ -42,35 +45,64 @@ def contact_edges(customers: DataFrame) -> DataFrame:
     return phone.unionByName(mail).where(F.col("customer_id").isNotNull()).distinct()
 
 
+def _bucketed_table(df: DataFrame, column: str, buckets: int, folder: str, tables: list[str]) -> DataFrame:
+    """Write ``df`` as an external table bucketed by ``column`` and read it back.
+
+    Joins on the bucket column of two such tables, or of one table and an
+    aggregate on that column, need no shuffle of the table.
+    """
+    spark = df.sparkSession
+    name = f"shoplens_tmp_{uuid.uuid4().hex[:16]}"
+    df.write.bucketBy(buckets, column).option("path", f"{folder}/{name}").saveAsTable(name)
+    tables.append(name)
+    return spark.table(name)
+
+
 def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(customer_id, cluster_id): the smallest customer id linked to it through shared keys."""
-    checkpoint_root(customers.sparkSession)
-    edges = contact_edges(customers).checkpoint()
-    labels = (customers.where(F.col("customer_id").isNotNull())
-              .select("customer_id").distinct()
-              .withColumn("label", F.col("customer_id")).checkpoint())
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_label, "key")
-                   .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
-        stepped = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = stepped.select(F.col("customer_id").alias("_parent"), F.col("label").alias("_grand"))
-        updated = (stepped.join(parent, stepped["label"] == parent["_parent"], "left")
-                   .select("customer_id", F.least("label", F.coalesce("_grand", "label")).alias("label"),
-                           "_old")
-                   .withColumn("_moved", F.col("label") < F.col("_old"))
-                   .drop("_old")
-                   .checkpoint())
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    return labels.select("customer_id", F.col("label").alias("cluster_id"))
+    """(customer_id, cluster_id): the smallest customer id linked to it through shared keys.
+
+    The edges are stored once bucketed by customer and once by key, and each
+    round's labels bucketed by customer, all under the shared checkpoint
+    folder.  A round therefore shuffles only its two partial aggregates and
+    the pointer-jump join, never the edge list; the written labels also cut
+    the lineage.  The tables are registered in the catalog only while the job
+    runs; their files stay in the job's folder.
+    """
+    spark = customers.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = new_work_dir(spark, "identity-clusters")
+    tables: list[str] = []
+    try:
+        edges = contact_edges(customers)
+        by_customer = _bucketed_table(edges, "customer_id", buckets, folder, tables)
+        by_key = _bucketed_table(edges, "key", buckets, folder, tables)
+        labels = _bucketed_table(customers.where(F.col("customer_id").isNotNull())
+                                 .select("customer_id").distinct()
+                                 .withColumn("label", F.col("customer_id")), "customer_id", buckets, folder, tables)
+        for _ in range(max_rounds):
+            key_label = (by_customer.join(labels, "customer_id")
+                         .groupBy("key").agg(F.min("label").alias("key_label")))
+            offered = (by_key.join(key_label, "key")
+                       .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
+            stepped = (labels.join(offered, "customer_id", "left")
+                       .select("customer_id", F.col("label").alias("_old"),
+                               F.least("label", F.coalesce("offer", "label")).alias("label")))
+            parent = stepped.select(F.col("customer_id").alias("_parent"), F.col("label").alias("_grand"))
+            jumped = (stepped.join(parent, stepped["label"] == parent["_parent"], "left")
+                      .select("customer_id", F.least("label", F.coalesce("_grand", "label")).alias("label"),
+                              (F.least("label", F.coalesce("_grand", "label")) < F.col("_old")).alias("_moved")))
+            updated = _bucketed_table(jumped, "customer_id", buckets, folder, tables)
+            moved = updated.where(F.col("_moved")).limit(1).count()
+            labels = updated.drop("_moved")
+            if moved == 0:
+                break
+        else:
+            raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+        final_path = f"{folder}/{tables[-1]}"
+    finally:
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.read.parquet(final_path).select("customer_id", F.col("label").alias("cluster_id"))
 
 
 PAIR_BLOCK = 256
