@@ -9,7 +9,7 @@ import re
 import pytest
 
 from conftest import tables
-from shoplens.plans import analytics, quality
+from shoplens.plans import analytics, insights, quality
 
 
 def plan(df) -> str:
@@ -51,7 +51,8 @@ def test_sales_explode_keeps_nested_pruning(spark, tables_dir):
 @pytest.mark.parametrize("job", [analytics.order_totals, analytics.sales_by_product, analytics.spend_by_gender,
                                  analytics.sales_by_status, analytics.lookup_miss_counts,
                                  analytics.sales_by_brand, quality.customer_snapshot_drift,
-                                 quality.price_snapshot_drift])
+                                 quality.price_snapshot_drift, insights.frequent_product_pairs,
+                                 insights.product_pair_lift, analytics.return_rate_by_product])
 def test_no_python_udfs(spark, tables_dir, job):
     text = plan(job(spark, tables_dir))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
