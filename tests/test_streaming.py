@@ -106,3 +106,15 @@ def test_empty_sink_reads_as_empty_twice(spark, tmp_path):
     for _ in range(2):
         assert batch_sink.read_batches(spark, str(tmp_path / "none"), schema).count() == 0
     assert [f.name for f in schema.fields] == ["customer_id", "orders", "total_spend"]
+
+
+def test_arrivals_with_a_wide_watermark_drop_nothing(spark, landed, tmp_path):
+    landing, lines = landed
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
+    for per_batch in (1, 3):
+        query = feed_jobs.start_arrivals_by_window(spark, landing, out, checkpoint, max_files_per_trigger=per_batch,
+                                                   late_tolerance="400 days")
+        query.awaitTermination()
+        assert query.exception() is None
+    got = feed_jobs.arrivals_by_window_result(spark, out)
+    assert got.agg(F.sum("lines")).first()[0] == lines.count()
