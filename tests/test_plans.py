@@ -99,3 +99,12 @@ def test_label_decoding_adds_no_join_or_shuffle(spark, tables_dir):
                                             read_table(spark, tables_dir, "order_statuses"))
     text = plan(statuses)
     assert "Join" not in text and "Exchange" not in text
+
+
+def test_command_line_writes_a_job_result(spark, tables_dir, tmp_path):
+    from shoplens import run
+    out = str(tmp_path / "premium")
+    run.main(["premium_customers", tables_dir, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["customer_id", "total_spend"]
+    assert written.count() == analytics.premium_customers(spark, tables_dir).count()
