@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.bpe import decode_documents, encode_documents, vocabulary_file
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.sharding import shard_documents
 from shoplens.sources.tables import read_table
@@ -23,3 +24,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = shard_documents(read_table(spark, tables_dir, "documents"), 8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: bytes | None = None) -> DataFrame:
+    """Token count and digests of every document's token ids and of the text decoded from them."""
+    vocabulary = vocabulary or vocabulary_file()
+    encoded = encode_documents(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

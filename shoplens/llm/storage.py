@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.session import new_work_dir
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
 """Rows that one window group holds at most, on average, in a running total."""
 
 

@@ -9,34 +9,66 @@ document forms a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, last row + 1, UTF-8 bytes, row offsets into them) per slice; null counts as empty."""
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each text starts in them plus the end; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    rows = len(texts)
-    if rows == 0:
-        return
     _, offsets, data = texts.buffers()
-    ends = np.frombuffer(offsets, np.int64, count=rows + 1 + texts.offset)[texts.offset:]
-    flat = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    if len(texts) == 0 or data is None or data.size == 0:
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    ends = np.frombuffer(offsets, np.int64, count=len(texts) + 1 + texts.offset)[texts.offset:]
+    return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
+def row_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """(first row, last row + 1) of slices that hold about ``limit`` bytes of text, or one longer text."""
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
     first = 0
-    while first < rows:
+    while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
-        last = min(last, rows)
-        yield first, last, flat[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
+        yield first, last
         first = last
 
 
+def with_text_columns(df: DataFrame, fields: str, compute: Callable[[pa.Array], list[pa.Array]],
+                      text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``df`` plus columns that ``compute`` derives from slices of its texts.
+
+    ``fields`` is the DDL of the new columns; ``compute`` gets a string array
+    (with nulls) and returns one array per new column.  ``keep`` names the
+    columns to keep, by default all.  A kept column named like a new one is
+    replaced.
+    """
+    new = StructType.fromDDL(fields)
+    taken = {f.name.lower() for f in new}
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
+    source = df.select(*kept, F.col(text).alias("_text_to_read"))
+    schema = StructType([*source.schema.fields[:-1], *new.fields])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.num_columns - 1)
+            for first, last in row_slices(texts):
+                columns = [batch.column(i).slice(first, last - first) for i in range(len(kept))]
+                yield pa.RecordBatch.from_arrays([*columns, *compute(texts.slice(first, last - first))], names=schema.names)
+
+    return source.mapInArrow(run, schema)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all 64 bits (a bijection)."""
     x = x ^ (x >> np.uint64(30))
