@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.bpe import decode_documents, encode_documents, vocabulary_file
+from shoplens.llm.languages import held_out, identify_languages, learn_languages
 from shoplens.llm.mixing import mix_sources
+from shoplens.llm.secrets import find_secrets, learn_formats
 from shoplens.llm.sharding import shard_documents
 from shoplens.sources.tables import read_table
 
@@ -33,3 +35,23 @@ def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: bytes | N
     return decode_documents(encoded, vocabulary).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    known = learn_languages(documents.where(~held_out("doc_id")))
+    return identify_languages(documents, known, keep=["doc_id"]).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the credentials in every document."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_secrets(documents, learn_formats(documents))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"),
+                        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "format")), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
