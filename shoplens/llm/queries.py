@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.bpe import decode_documents, encode_documents, vocabulary_file
+from shoplens.llm.jaccard_join import join_similar
 from shoplens.llm.languages import held_out, identify_languages, learn_languages
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.secrets import find_secrets, learn_formats
@@ -55,3 +56,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
                         count("hex").alias("n_hex"),
                         F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "format")), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document among those that share 85% of their four-word shingles."""
+    return join_similar(read_table(spark, tables_dir, "documents"), words=4, percent=85)
