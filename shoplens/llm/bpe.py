@@ -21,7 +21,7 @@ from shoplens.llm.pretokens import pretoken_starts
 from shoplens.llm.text_arrays import with_text_columns
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 200_000
 """Distinct pre-tokens that a worker remembers before it starts anew."""
 
 
