@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import Groups, connected_components
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import possible_rows, stored
 from shoplens.llm.text_arrays import flat_bytes, lower_ascii, mix, row_slices, running_hash, span_hash, with_text_columns, word_spans
 
 TASK_GRAMS = 1_500_000
@@ -81,10 +81,12 @@ def gram_prefixes(documents: DataFrame, words: int, percent: int) -> DataFrame:
 def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """(id, component) of documents that may have a partner; partners are always in the same one."""
     matches = (1 + F.ceil(F.col("n_shingles") * percent / 100) / MATCH_SHARE).cast("int")
-    grams = sets.select("doc_id", matches.alias("matches"), F.explode("prefix").alias("gram"))
+    needs = sets.select(F.col("doc_id").alias("_doc"), matches.alias("matches"))
+    grams = sets.select("doc_id", F.explode("prefix").alias("gram"))
     common = grams.groupBy(F.col("gram").alias("_gram")).agg(F.count(F.lit(1)).alias("found")).where(F.col("found") > 1)
-    shared = (grams.join(common, F.col("gram") == F.col("_gram")).groupBy("doc_id", "matches")
+    shared = (grams.join(common, F.col("gram") == F.col("_gram")).groupBy("doc_id")
               .agg(F.sort_array(F.collect_list(F.struct("found", "gram"))).alias("shared"))
+              .join(needs, F.col("doc_id") == F.col("_doc"))
               .where(F.size("shared") >= F.col("matches")))
     keys = stored(shared.select("doc_id", F.explode(F.expr("slice(shared, 1, size(shared) - matches + 1).gram")).alias("gram")),
                   "shared-grams")
@@ -159,7 +161,7 @@ def _verified_links(documents: DataFrame, members: DataFrame, words: int, percen
                   .otherwise(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
                       F.col("component").alias("task"), F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j"))))
                   .alias("places")))
-    texts = (documents.select("doc_id", "text").join(placed, F.col("doc_id") == F.col("id"))
+    texts = (possible_rows(documents.select("doc_id", "text"), "doc_id", members, "id").join(placed, F.col("doc_id") == F.col("id"))
              .select("doc_id", "text", F.explode("places").alias("place")).select("doc_id", "text", "place.*"))
 
     def link(table: pa.Table) -> pa.Table:
@@ -186,9 +188,9 @@ def join_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sets = stored(gram_prefixes(documents, words, percent), "gram-prefixes")
     copies = (sets.where(F.col("n_shingles") > 0).groupBy("n_shingles", "low", "high")
               .agg(F.min("doc_id").alias("first")))
-    firsts = sets.join(copies.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
-    near = neighbourhoods(firsts, percent)
-    members = stored(near.join(sets.select("doc_id", "n_shingles"), F.col("id") == F.col("doc_id"))
+    near = neighbourhoods(sets, percent).join(copies.select("first", "n_shingles"), F.col("id") == F.col("first"))
+    several = near.groupBy(F.col("component").alias("_component")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    members = stored(near.join(several, F.col("component") == F.col("_component"), "left_semi")
                      .select("id", "component", "n_shingles"), "neighbourhoods")
     joined = connected_components(_verified_links(documents, members, words, percent))
     keyed = sets.select("doc_id", "n_shingles", "low", "high")

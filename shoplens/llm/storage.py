@@ -44,3 +44,21 @@ def running_total(rows: DataFrame, group: str, key: str, value: Column, name: st
     summed = placed.withColumn("_inside", F.coalesce(F.sum("_value").over(inside), F.lit(0)))
     joined = summed.join(starts, (F.col(group) == F.col("_group")) & (F.col("_block") == F.col("_in")))
     return joined.select(*rows.columns, (F.col("_inside") + F.col("_start")).alias(name))
+
+
+FILTER_WORDS = 1 << 17
+
+
+def possible_rows(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not among the wanted ones.
+
+    Wide rows pass this before a join, so that fewer of them are shuffled.
+    The wanted keys set bits in a table of ``FILTER_WORDS`` 64-bit words, at
+    most 2 MB however many keys there are, which is safe to broadcast; more
+    keys only let more rows through.
+    """
+    word = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_WORDS)).cast("int")
+    bit = lambda c: F.expr(f"shiftleft(1L, cast(pmod(xxhash64({c}, 5), 64) as int))")
+    bits = wanted.groupBy(word(wanted_key).alias("_word")).agg(F.bit_or(bit(wanted_key)).alias("_bits"))
+    marked = rows.join(F.broadcast(bits), word(key) == F.col("_word"))
+    return marked.where(F.col("_bits").bitwiseAND(bit(key)) != 0).select(*rows.columns)
