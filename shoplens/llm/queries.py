@@ -9,6 +9,7 @@ from shoplens.llm.bpe import decode_documents, encode_documents, vocabulary_file
 from shoplens.llm.jaccard_join import join_similar
 from shoplens.llm.languages import held_out, identify_languages, learn_languages
 from shoplens.llm.mixing import mix_sources
+from shoplens.llm.repeats import remove_repeats
 from shoplens.llm.secrets import find_secrets, learn_formats
 from shoplens.llm.sharding import shard_documents
 from shoplens.sources.tables import read_table
@@ -61,3 +62,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of every document among those that share 85% of their four-word shingles."""
     return join_similar(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    cleaned = remove_repeats(read_table(spark, tables_dir, "documents"), 400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
