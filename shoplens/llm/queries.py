@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.bpe import decode_documents, encode_documents, vocabulary_file
+from shoplens.llm.embeddings import near_duplicates
 from shoplens.llm.jaccard_join import join_similar
 from shoplens.llm.languages import held_out, identify_languages, learn_languages
 from shoplens.llm.mixing import mix_sources
@@ -70,3 +71,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine similarity of 0.9 or more; the first of a group is kept."""
+    grouped = near_duplicates(read_table(spark, tables_dir, "embeddings"), 0.9)
+    return grouped.withColumn("kept", F.col("vec_id") == F.col("component_id"))
