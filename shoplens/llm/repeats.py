@@ -29,7 +29,7 @@ from shoplens.llm.text_arrays import flat_bytes, mix, row_slices, running_hash,
 
 LEAD = 64
 TOKEN = 50
-BUCKET_STRETCHES = 8_000
+BUCKET_STRETCHES = 2_500
 """Stretches, of less than twice ``length`` bytes each, that one bucket sorts, about."""
 
 STRETCH = "doc_id long, lead long, stretch long, first long, windows int"
