@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from shoplens.session import new_work_dir
 
-MAX_ROUNDS = 100
+MAX_BUCKETS = 4_096
+"""Spark refuses very large bucket counts, and every task writes a file per bucket."""
 
 
 def contact_edges(customers: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _bucketed_table(df: DataFrame, column: str, buckets: int, folder: str, table
     return spark.table(name)
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """(customer_id, cluster_id): the smallest customer id linked to it through shared keys.
 
     The edges are stored once bucketed by customer and once by key, and each
@@ -69,7 +70,7 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUND
     runs; their files stay in the job's folder.
     """
     spark = customers.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     folder = new_work_dir(spark, "identity-clusters")
     tables: list[str] = []
     try:
@@ -79,7 +80,8 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUND
         labels = _bucketed_table(customers.where(F.col("customer_id").isNotNull())
                                  .select("customer_id").distinct()
                                  .withColumn("label", F.col("customer_id")), "customer_id", buckets, folder, tables)
-        for _ in range(max_rounds):
+        moved = None
+        while moved != 0:
             key_label = (by_customer.join(labels, "customer_id")
                          .groupBy("key").agg(F.min("label").alias("key_label")))
             offered = (by_key.join(key_label, "key")
@@ -94,10 +96,6 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int = MAX_ROUND
             updated = _bucketed_table(jumped, "customer_id", buckets, folder, tables)
             moved = updated.where(F.col("_moved")).limit(1).count()
             labels = updated.drop("_moved")
-            if moved == 0:
-                break
-        else:
-            raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
         final_path = f"{folder}/{tables[-1]}"
     finally:
         for name in tables:

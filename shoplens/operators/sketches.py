@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -77,16 +78,18 @@ def approx_top_products(orders: DataFrame, share: float = 0.01,
                         counters: int = MISRA_GRIES_COUNTERS) -> DataFrame:
     """Products with at least ``share`` of all items, with an estimate of their item count.
 
-    Reported when the estimate reaches (share - 1/(2(K+1))) N: every product
-    at or above the share is kept, and none more than 1/(K+1) N below it.
+    Estimates are at most N/(K+1) below the true count of N items, and K is at
+    least 2/share.  Reported when the estimate reaches (share - 1/(K+1)) N, so
+    every product at or above the share is kept.
     """
+    counters = max(counters, math.ceil(2 / share))
     items = orders.select(F.explode(F.col("order_items.product_specs.product.product_id"))
                           .alias("product_id"))
     summaries = misra_gries(items, "product_id", counters)
     totals = summaries.groupBy("product_id").agg(F.sum("counter").alias("est"),
                                                  F.sum("items").alias("items"))
     n_items = totals.where(F.col("product_id").isNull()).select(F.sum("items")).scalar()
-    slack = 1.0 / (2 * (counters + 1))
+    slack = 1.0 / (counters + 1)
     return (totals.where(F.col("product_id").isNotNull()
                          & (F.col("est") >= F.lit(share - slack) * n_items))
             .select("product_id", F.col("est").cast(DoubleType()).alias("approx_items")))

@@ -23,15 +23,16 @@ def _write_ingest(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str
     out = out_dir or new_work_dir(spark, f"ingest-{kind}")
     parsed = feed.parse_lines(lines, kind).where(~F.col("blank"))
     # One pass writes both outcomes: valid=true holds typed rows, valid=false the quarantine.
-    (parsed.select("record", "source_file", "line_no", "value", "valid")
-     .write.partitionBy("valid").mode("errorifexists").parquet(f"{out}/parsed"))
-    typed = spark.read.parquet(f"{out}/parsed/valid=true")
+    outcome = parsed.select("record", "source_file", "line_no", "value", "valid")
+    outcome.write.partitionBy("valid").mode("errorifexists").parquet(f"{out}/parsed")
+    typed = spark.read.schema(outcome.schema).parquet(f"{out}/parsed").where("valid")
     return typed.select(*feed.record_columns(kind), "source_file", "line_no")
 
 
 def quarantine_of(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined lines written by an ingest job: source_file, line_no, value."""
-    return spark.read.parquet(f"{out_dir}/parsed/valid=false").select("source_file", "line_no", "value")
+    layout = "source_file string, line_no long, value string, valid boolean"
+    return spark.read.schema(layout).parquet(f"{out_dir}/parsed").where("NOT valid").select("source_file", "line_no", "value")
 
 
 def ingest_customer_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -57,9 +57,9 @@ def merge_feed(spark: SparkSession, table: str, root: str, lines: DataFrame) ->
     kind, key_fn, cols = _KINDS[table]
     staging = f"{root.rstrip('/')}_feed/run-{uuid.uuid4().hex[:12]}"
     parsed = feed.parse_lines(lines, kind).where(~F.col("blank"))
-    (parsed.select("record", "source_file", "line_no", "arrived_at", "value", "valid")
-     .write.partitionBy("valid").mode("errorifexists").parquet(staging))
-    staged = spark.read.parquet(staging)
+    outcome = parsed.select("record", "source_file", "line_no", "arrived_at", "value", "valid")
+    outcome.write.partitionBy("valid").mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(outcome.schema).parquet(staging)
     valid = staged.where(F.col("valid").cast("boolean")).select(
         *feed.record_columns(kind), "source_file", "line_no", "arrived_at")
     winners = merge.latest_per_key(valid, key_fn(valid), cols)

@@ -18,7 +18,7 @@ from shoplens.sources.tables import read_table
 
 def _split_write(checked: DataFrame, out: str) -> DataFrame:
     checked.write.partitionBy("valid").mode("errorifexists").parquet(out)
-    back = checked.sparkSession.read.parquet(out)
+    back = checked.sparkSession.read.schema(checked.schema).parquet(out)
     return back.withColumn("valid", F.col("valid").cast("boolean"))
 
 

@@ -90,6 +90,10 @@ def _conforms(base: Column, dtype: DataType, path: str = "$",
     return F.coalesce(_leaf_ok(base, path, dtype), F.lit(False))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+"""Only standard JSON: double-quoted strings, and no NaN or Infinity."""
+
+
 def _typed(value: Column, schema: StructType) -> Column:
     """The typed record of a line already known to be valid.
 
@@ -97,7 +101,7 @@ def _typed(value: Column, schema: StructType) -> Column:
     line (it, too, reads the first object and ignores what follows) and
     builds the nested struct directly.
     """
-    return F.from_json(value, schema)
+    return F.from_json(value, schema, STRICT_JSON)
 
 
 def record_columns(kind: str, record: str = "record") -> list[Column]:
@@ -116,7 +120,7 @@ def record_columns(kind: str, record: str = "record") -> list[Column]:
 def parse_value(value: Column, schema: StructType,
                 optional_arrays: tuple[str, ...] = ()) -> tuple[Column, Column, Column]:
     """(blank, valid, record) columns for a text column holding one JSON record per row."""
-    v = F.from_json(value, VariantType())
+    v = F.from_json(value, VariantType(), STRICT_JSON)
     blank = is_blank(value)
     valid = F.coalesce(~blank & v.isNotNull() & _conforms(v, schema, "$", optional_arrays), F.lit(False))
     record = F.when(valid, _typed(value, schema))
@@ -133,7 +137,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     schema = KIND_SCHEMAS[kind]
     optional = OPTIONAL_EMPTY_ARRAYS.get(kind, ())
     rows = lines.where(F.col("source_file").startswith(landing_prefix(kind)))
-    parsed = rows.withColumn("_v", F.from_json(F.col("value"), VariantType()))
+    parsed = rows.withColumn("_v", F.from_json(F.col("value"), VariantType(), STRICT_JSON))
     blank = is_blank(F.col("value"))
     valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, "$", optional)
     # The variant is parsed once into a column and shared by every check.
@@ -151,7 +155,7 @@ def validity_by_kind(lines: DataFrame) -> DataFrame:
     lines of an unknown kind are never valid.
     """
     kind = feed_kind(F.col("source_file"))
-    parsed = lines.withColumn("kind", kind).withColumn("_v", F.from_json(F.col("value"), VariantType()))
+    parsed = lines.withColumn("kind", kind).withColumn("_v", F.from_json(F.col("value"), VariantType(), STRICT_JSON))
     blank = is_blank(F.col("value"))
     checks = None
     for name, schema in KIND_SCHEMAS.items():

@@ -72,4 +72,7 @@ def run_order_feed(spark: SparkSession, customers: DataFrame, products: DataFram
             raise query.exception()
         if feed_lines_written(spark, out_dir).count() >= n:
             break
+    else:
+        if max_starts is None:
+            raise RuntimeError(f"the order feed ended before {n} lines were written to {out_dir}")
     return feed_lines_written(spark, out_dir)
