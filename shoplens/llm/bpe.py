@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shoplens.llm.pretokens import pretoken_starts
-from shoplens.llm.text_arrays import with_text_columns
+from shoplens.llm.text_arrays import frugal, with_text_columns
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 200_000
@@ -31,14 +32,17 @@ def vocabulary_file(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return file.read()
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """Rank by token bytes, from a rank file's content."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
 class Codec(dict):
     """Pre-token to the packed 32-bit ids of its tokens, filled on first use."""
 
     def __init__(self, vocabulary: bytes):
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self._merge = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._vocabulary = vocabulary
+        ranks = read_ranks(vocabulary)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -46,6 +50,14 @@ class Codec(dict):
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
+    @cached_property
+    def _merge(self) -> Callable[[str], list[int]]:
+        """The pair merging, which workers that only decode never load."""
+        import tiktoken
+
+        return tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=read_ranks(self._vocabulary),
+                                 special_tokens={}).encode_ordinary
+
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
@@ -134,4 +146,4 @@ def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
                 decoded = decode_lists(part.column(token_at), part.column(offset_at), known)
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(frugal(run), schema)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text_arrays import flat_bytes, mix, with_text_columns
+from shoplens.llm.text_arrays import flat_bytes, frugal, mix, with_text_columns
 
 SAMPLE_PER_LANGUAGE = 4_000
 """About how many labelled documents of each language are learned from."""
@@ -125,7 +125,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> L
                                                   pa.array(kinds.astype(np.int64)), pa.array(counts)],
                                                  names=["number", "gram", "n"])
 
-    counted = chosen.mapInArrow(count, "number int, gram long, n long").groupBy("number", "gram").agg(F.sum("n").alias("n"))
+    counted = chosen.mapInArrow(frugal(count), "number int, gram long, n long").groupBy("number", "gram").agg(F.sum("n").alias("n"))
     totals = counted.groupBy("number").agg(F.sum("n").alias("_all")).withColumnRenamed("number", "_number")
     rates = (counted.join(totals, F.col("number") == F.col("_number"))
              .select("number", "gram", (F.col("n") / F.col("_all")).alias("rate"))

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+"""The work arrays of a slice take tens of bytes per byte of text, and each task holds one slice's."""
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -44,6 +46,19 @@ def row_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run`` for ``mapInArrow``, with Arrow's spare memory given back when a task ends.
+
+    Spark keeps Python workers for later tasks.  Without this each of them
+    would hold on to the memory of its largest task while other stages run.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def with_text_columns(df: DataFrame, fields: str, compute: Callable[[pa.Array], list[pa.Array]],
                       text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``df`` plus columns that ``compute`` derives from slices of its texts.
@@ -66,7 +81,7 @@ def with_text_columns(df: DataFrame, fields: str, compute: Callable[[pa.Array],
                 columns = [batch.column(i).slice(first, last - first) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*columns, *compute(texts.slice(first, last - first))], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(frugal(run), schema)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shoplens.llm.bpe import Codec, codec, split_texts
-from shoplens.llm.text_arrays import row_slices, with_text_columns
+from shoplens.llm.text_arrays import frugal, row_slices, with_text_columns
 
 LEAF = 32
 CONTEXT = 3
@@ -179,4 +179,4 @@ def apply_edits(counted: DataFrame, vocabulary: bytes) -> DataFrame:
                     pa.array([r.tree for r in rows], pa.list_(pa.int32())),
                     pa.array([r.encoded for r in rows], pa.int32())], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(frugal(run), schema)
