@@ -147,3 +147,18 @@ def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=schema.names)
 
     return source.mapInArrow(frugal(run), schema)
+
+
+def round_trip_documents(documents: DataFrame, vocabulary: bytes, keep: list[str] | None = None) -> DataFrame:
+    """``documents`` plus ``tokens``, ``offsets`` and the ``decoded`` bytes that these stand for.
+
+    Gives what ``encode_documents`` and then ``decode_documents`` give, in one
+    pass: each task needs one Python worker instead of two, and the tokens are
+    not sent from one to the other.
+    """
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        known = codec(vocabulary)
+        tokens, offsets = encode_texts(texts, known)
+        return [tokens, offsets, decode_lists(tokens, offsets, known)]
+
+    return with_text_columns(documents, "tokens array<int>, offsets array<int>, decoded binary", compute, keep=keep)

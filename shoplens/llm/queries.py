@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.bpe import decode_documents, encode_documents, vocabulary_file
+from shoplens.llm.bpe import round_trip_documents, vocabulary_file
 from shoplens.llm.embeddings import near_duplicates
 from shoplens.llm.jaccard_join import join_similar
 from shoplens.llm.languages import held_out, identify_languages, learn_languages
@@ -33,9 +33,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: bytes | None = None) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
-    vocabulary = vocabulary or vocabulary_file()
-    encoded = encode_documents(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
-    return decode_documents(encoded, vocabulary).select(
+    documents = read_table(spark, tables_dir, "documents")
+    return round_trip_documents(documents, vocabulary or vocabulary_file(), keep=["doc_id"]).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -105,6 +105,11 @@ def test_tokens_match_the_reference_encoder_and_decode(documents, rows, nothing)
         assert r["tokens"] == encoder.encode_ordinary(texts[r["doc_id"]])
         assert bytes(r["decoded"]) == texts[r["doc_id"]].encode()
     assert bpe.encode_documents(nothing, content).count() == 0
+    apart = bpe.decode_documents(bpe.encode_documents(documents, content), content)
+    together = bpe.round_trip_documents(documents, content)
+    columns = ["doc_id", "tokens", "offsets", "decoded"]
+    assert sorted(together.select(*columns).collect()) == sorted(apart.select(*columns).collect())
+    assert bpe.round_trip_documents(nothing, content).count() == 0
 
 
 def test_pre_tokens_match_the_pattern():
