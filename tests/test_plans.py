@@ -10,6 +10,7 @@ import pytest
 
 from conftest import tables
 from shoplens.plans import analytics, insights, quality
+from shoplens.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -108,3 +109,9 @@ def test_command_line_writes_a_job_result(spark, tables_dir, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["customer_id", "total_spend"]
     assert written.count() == analytics.premium_customers(spark, tables_dir).count()
+
+
+def test_rollup_without_items_has_a_total(spark, data_dir):
+    from shoplens.operators.breakdowns import sales_by_color_size_rollup
+    orders = read_table(spark, tables(data_dir, "sf0.001"), "shop_orders").limit(0)
+    assert [tuple(r) for r in sales_by_color_size_rollup(orders).collect()] == [("all", None, None, 0, 0.0)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,22 +16,26 @@ from shoplens.streaming import feed_jobs
 
 @pytest.fixture(scope="module")
 def landed(spark, data_dir, tmp_path_factory):
-    """The sf0.01 feed written as one folder per arrival week, oldest first."""
-    root = str(tmp_path_factory.mktemp("landing"))
-    lines = read_table(spark, tables(data_dir, "sf0.01"), "feed_lines").withColumn(
-        "_week", F.date_trunc("week", "arrived_at"))
-    weeks = [r[0] for r in lines.select("_week").distinct().orderBy("_week").collect()]
-    for i, week in enumerate(weeks):
-        lines.where(F.col("_week") == week).drop("_week").write.parquet(f"{root}/week-{i}")
-    return root, read_table(spark, tables(data_dir, "sf0.01"), "feed_lines")
-
-
-def run(spark, start, landing, tmp_path):
-    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "ck")
-    for per_batch in (1, 2, 2):
-        query = start(spark, landing, out, checkpoint, max_files_per_trigger=per_batch)
+    """The sf0.01 feed dealt by line into four folders, so that lines land out of their arrival order."""
+    root = str(tmp_path_factory.mktemp("parts"))
+    lines = read_table(spark, tables(data_dir, "sf0.01"), "feed_lines")
+    for i in range(4):
+        lines.where(F.pmod(F.xxhash64("source_file", "line_no"), F.lit(4)) == i).coalesce(1).write.parquet(f"{root}/part-{i}")
+    return root, lines
+
+
+def run(spark, start, parts, tmp_path):
+    """Land two folders, run until they are read, land the others and start again from the checkpoint."""
+    landing, out, checkpoint = tmp_path / "landing", str(tmp_path / "out"), tmp_path / "ck"
+    committed = []
+    for names in (("part-3", "part-1"), ("part-0", "part-2")):
+        for name in names:
+            shutil.copytree(f"{parts}/{name}", landing / name)
+        query = start(spark, str(landing), out, str(checkpoint), max_files_per_trigger=1)
         query.awaitTermination()
         assert query.exception() is None
+        committed.append(len([f for f in (checkpoint / "commits").iterdir() if f.name.isdigit()]))
+    assert 0 < committed[0] < committed[1]
     return out
 
 
