@@ -1,17 +1,9 @@
 """Customer identity clusters and products bought together.
 
-Identity clusters are connected components of a bipartite graph between
-customer ids and contact keys (phone number, normalised email).  Labels are
-propagated as minimum customer ids: each round a key takes the smallest
-label among its customers and each customer the smallest label among its
-keys, both as grouped minimums with partial aggregation, so a key shared by
-a third of all customers is reduced before any shuffle.  Each round then
-lets every customer jump to its label's own label (pointer jumping), which
-halves long chains, so the number of rounds grows with the logarithm of a
-cluster's length rather than the length.  Rounds repeat until no label
-changes.  Edges and labels live in bucketed tables in the shared checkpoint
-folder, so the rounds never re-shuffle the edge list and each round's
-written labels keep the lineage short.
+Identity clusters are connected components of customer ids that share a
+contact key (phone number, normalised email).  Each key is first reduced to
+links between its customers and the smallest of them, so the rounds that
+follow work on pairs of ids, one link per customer and key at most.
 
 Frequent pairs count, per unordered pair of product ids, the distinct order
 ids containing both.  Products in fewer than ``min_orders`` orders cannot be
@@ -25,17 +17,11 @@ basket.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.session import new_work_dir
 
-MAX_BUCKETS = 4_096
-"""Spark refuses very large bucket counts, and every task writes a file per bucket."""
-
-
 def contact_edges(customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, key) links: the phone number, and the trimmed lower-case email."""
     email = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
@@ -46,61 +32,54 @@ def contact_edges(customers: DataFrame) -> DataFrame:
     return phone.unionByName(mail).where(F.col("customer_id").isNotNull()).distinct()
 
 
-def _bucketed_table(df: DataFrame, column: str, buckets: int, folder: str, tables: list[str]) -> DataFrame:
-    """Write ``df`` as an external table bucketed by ``column`` and read it back.
+def _stored(links: DataFrame) -> DataFrame:
+    """Write links under the shared checkpoint folder and read them back, which cuts the lineage."""
+    path = new_work_dir(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
+
 
-    Joins on the bucket column of two such tables, or of one table and an
-    aggregate on that column, need no shuffle of the table.
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component): the smallest id that each linked id reaches; ``links`` are pairs (a, b) of longs.
+
+    Rounds of large-star and small-star steps connect every id to ever
+    smaller ones until each component is a star around its smallest id.  Each
+    step is a grouped minimum and an ordinary join back, which adaptive
+    execution can split, so no task gathers the neighbours of a busy id.  The
+    number of rounds grows with the logarithm of a chain's length.  Ids
+    without a link to another id are not returned.
     """
-    spark = df.sparkSession
-    name = f"shoplens_tmp_{uuid.uuid4().hex[:16]}"
-    df.write.bucketBy(buckets, column).option("path", f"{folder}/{name}").saveAsTable(name)
-    tables.append(name)
-    return spark.table(name)
+    edges = _stored(links.where(F.col("a") != F.col("b"))
+                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).head())
+        if state[0] == 0 or state == before:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+        before = state
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = (both.where(F.col("b") > F.col("a")).join(_smallest_neighbour(both), F.col("a") == F.col("_a"))
+                 .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
+        small = (large.join(_smallest_neighbour(large), F.col("a") == F.col("_a"))
+                 .select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")),
+                                           F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("e"))
+                 .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())
+        edges = _stored(small)
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
-    """(customer_id, cluster_id): the smallest customer id linked to it through shared keys.
-
-    The edges are stored once bucketed by customer and once by key, and each
-    round's labels bucketed by customer, all under the shared checkpoint
-    folder.  A round therefore shuffles only its two partial aggregates and
-    the pointer-jump join, never the edge list; the written labels also cut
-    the lineage.  The tables are registered in the catalog only while the job
-    runs; their files stay in the job's folder.
-    """
-    spark = customers.sparkSession
-    buckets = min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    folder = new_work_dir(spark, "identity-clusters")
-    tables: list[str] = []
-    try:
-        edges = contact_edges(customers)
-        by_customer = _bucketed_table(edges, "customer_id", buckets, folder, tables)
-        by_key = _bucketed_table(edges, "key", buckets, folder, tables)
-        labels = _bucketed_table(customers.where(F.col("customer_id").isNotNull())
-                                 .select("customer_id").distinct()
-                                 .withColumn("label", F.col("customer_id")), "customer_id", buckets, folder, tables)
-        moved = None
-        while moved != 0:
-            key_label = (by_customer.join(labels, "customer_id")
-                         .groupBy("key").agg(F.min("label").alias("key_label")))
-            offered = (by_key.join(key_label, "key")
-                       .groupBy("customer_id").agg(F.min("key_label").alias("offer")))
-            stepped = (labels.join(offered, "customer_id", "left")
-                       .select("customer_id", F.col("label").alias("_old"),
-                               F.least("label", F.coalesce("offer", "label")).alias("label")))
-            parent = stepped.select(F.col("customer_id").alias("_parent"), F.col("label").alias("_grand"))
-            jumped = (stepped.join(parent, stepped["label"] == parent["_parent"], "left")
-                      .select("customer_id", F.least("label", F.coalesce("_grand", "label")).alias("label"),
-                              (F.least("label", F.coalesce("_grand", "label")) < F.col("_old")).alias("_moved")))
-            updated = _bucketed_table(jumped, "customer_id", buckets, folder, tables)
-            moved = updated.where(F.col("_moved")).limit(1).count()
-            labels = updated.drop("_moved")
-        final_path = f"{folder}/{tables[-1]}"
-    finally:
-        for name in tables:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.read.parquet(final_path).select("customer_id", F.col("label").alias("cluster_id"))
+    """(customer_id, cluster_id): the smallest customer id linked to it through shared keys."""
+    edges = contact_edges(customers)
+    first = edges.groupBy(F.col("key").alias("_key")).agg(F.min("customer_id").alias("b"))
+    links = edges.join(first, F.col("key") == F.col("_key")).select(F.col("customer_id").alias("a"), "b")
+    ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    return (ids.join(connected_components(links), F.col("customer_id") == F.col("id"), "left")
+            .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
 
 
 PAIR_BLOCK = 256

@@ -5,8 +5,7 @@ from the current master data; these operators find where.  Matching is
 exact: text compares as stored and null equals null.
 
 The validators give every row the list of rules it fails, in a fixed order,
-and a ``valid`` flag; :func:`split_valid` then separates clean rows from
-quarantined ones.
+and a ``valid`` flag, by which the jobs separate clean rows from quarantined ones.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import labels, literals
+from shoplens.functions import labels
 from shoplens.operators import lookups
 
 CUSTOMER_FIELDS = ("customer_id", "name", "email", "contact_no", "address", "age", "gender_id")
@@ -157,60 +156,57 @@ def check_products(products: DataFrame, sizes: DataFrame) -> DataFrame:
             .select(*products.columns, "reasons", "valid"))
 
 
-def _unlabelled_status_ids(orders: DataFrame, statuses: DataFrame) -> Column:
-    """Literal array of the item status ids in use that have no usable label."""
-    used = (orders.select(F.explode(F.col("order_items.order_status_id")).alias("id"))
-            .where(F.col("id").isNotNull()).distinct())
-    labelled = (statuses.where(F.col("order_status_id").isNotNull()
-                               & labels.usable(F.col("order_status")).isNotNull())
-                .select(F.col("order_status_id").cast("int").alias("id")).distinct())
-    missing = used.join(labelled, "id", "left_anti")
-    rows = missing.limit(lookups.MAX_MAP_ENTRIES + 1).collect()
-    if len(rows) > lookups.MAX_MAP_ENTRIES:
-        raise ValueError("too many distinct unlabelled status ids to check items against")
-    return literals.int_array([r[0] for r in rows])
+def _status_ids(items: Column) -> Column:
+    """The distinct status ids of an order's items, sorted."""
+    return F.array_sort(F.array_distinct(F.transform(items, lambda i: i["order_status_id"])))
+
+
+def _unlabelled_status_sets(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The sets of status ids in use that hold an id without a usable label, one row each."""
+    sets = orders.select(_status_ids(F.coalesce("order_items", F.array())).alias("_bad_set")).distinct()
+    labelled = (statuses.where(labels.usable(F.col("order_status")).isNotNull())
+                .select(F.col("order_status_id").cast("int").alias("_id")).distinct())
+    return (sets.select("_bad_set", F.explode("_bad_set").alias("_id")).join(labelled, "_id", "left_anti")
+            .select("_bad_set").distinct())
 
 
 def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -> DataFrame:
     """Order rows plus ``reasons`` and ``valid``.
 
-    Ids that repeat and snapshot ids missing from customers are found by
-    id-only aggregates and attached with joins on those keys; the item rules
+    Only the exceptions meet the wide rows: order ids that repeat and
+    snapshot ids missing from customers.  Both are found on id columns alone
+    and are few in sound data, so the joins can be broadcast.  The item rules
     are folds over the item arrays and need no shuffle.
     """
     low, high = ORDERABLE_SIZES
     items = F.coalesce(F.col("order_items"), F.array())
+    rows = orders
     usable = lookups.usable_ids(statuses, "order_status_id", "order_status")
     if usable is not None:
         unknown_status = F.exists(items, lambda i: ~F.coalesce(
             F.array_contains(usable, i["order_status_id"]), F.lit(False)))
-    else:
-        # Large lookup: only the status ids the items use and that lack a label matter.
-        unusable = _unlabelled_status_ids(orders, statuses)
-        unknown_status = F.exists(items, lambda i: i["order_status_id"].isNull()
-                                  | F.coalesce(F.array_contains(unusable, i["order_status_id"]), F.lit(False)))
+    else:  # the lookup is too large for a literal list
+        rows = (rows.withColumn("_set", _status_ids(items))
+                .join(_unlabelled_status_sets(orders, statuses), F.col("_set") == F.col("_bad_set"), "left"))
+        unknown_status = F.col("_bad_set").isNotNull()
     unorderable = F.exists(items, lambda i: F.coalesce(
         ~i["product_specs"]["product"]["size_id"].between(low, high)
         | (i["product_specs"]["quantity"] < 1), F.lit(True)))
     bad_units = F.exists(items, lambda i: F.coalesce(
         (i["quantity"] < 1) | (i["quantity"] > i["product_specs"]["quantity"] + 1), F.lit(True)))
 
-    # Both key flags are worked out on narrow (order_id, customer id) rows, and the
-    # wide order rows are shuffled once, to meet them.
-    keys = orders.select("order_id", F.col("customer.customer_id").alias("_cid"))
-    repeated = (keys.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
-                .where(F.col("_rows") > 1).select("order_id", F.lit(True).alias("_dup")))
-    known = customers.select(F.col("customer_id").alias("_cid")).distinct().withColumn("_known", F.lit(True))
-    flags = (keys.distinct().join(repeated, "order_id", "left").join(known, "_cid", "left")
-             .select(F.col("order_id").alias("_oid"), F.col("_cid").alias("_fcid"), "_dup", "_known"))
-    rows = orders.withColumn("_cid", F.col("customer.customer_id"))
-    flagged = rows.join(flags, (rows["order_id"].eqNullSafe(flags["_oid"]))
-                        & rows["_cid"].eqNullSafe(flags["_fcid"]), "left")
+    customer_id = F.col("customer.customer_id")
+    repeated = (orders.groupBy(F.col("order_id").alias("_repeated")).agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > 1).select("_repeated"))
+    unknown = (orders.select(customer_id.alias("_unknown")).distinct()
+               .join(customers.select(F.col("customer_id").alias("_unknown")).distinct(), "_unknown", "left_anti"))
+    flagged = (rows.join(repeated, F.col("order_id") == F.col("_repeated"), "left")
+               .join(unknown, customer_id == F.col("_unknown"), "left"))
     reasons = _reasons(
         ("no_items", F.size(items) == 0),
-        ("duplicate_order_id", F.coalesce(F.col("_dup"), F.lit(False))),
+        ("duplicate_order_id", F.col("_repeated").isNotNull()),
         ("payment_mismatch", ~F.col("payment_id").eqNullSafe(F.col("order_id"))),
-        ("unknown_customer", F.col("_known").isNull()),
+        ("unknown_customer", customer_id.isNull() | F.col("_unknown").isNotNull()),
         ("unknown_status", unknown_status),
         ("unorderable_item", unorderable),
         ("bad_units", bad_units))

@@ -44,10 +44,18 @@ def feed_kind(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r"(?:^|/)landing/([^/]+)/", 1)
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def is_blank(value: Column) -> Column:
     return value.isNull() | value.rlike(r"^\s*$")
 
 
+def _json_text(value: Column) -> Column:
+    """The line from its first visible character; JSON itself allows fewer kinds of white space."""
+    return F.ltrim(value, F.lit(WHITE_SPACE))
+
+
 _LEAF_TARGETS = {IntegerType: "int", LongType: "bigint", DoubleType: "double"}
 
 
@@ -101,7 +109,7 @@ def _typed(value: Column, schema: StructType) -> Column:
     line (it, too, reads the first object and ignores what follows) and
     builds the nested struct directly.
     """
-    return F.from_json(value, schema, STRICT_JSON)
+    return F.from_json(_json_text(value), schema, STRICT_JSON)
 
 
 def record_columns(kind: str, record: str = "record") -> list[Column]:
@@ -120,7 +128,7 @@ def record_columns(kind: str, record: str = "record") -> list[Column]:
 def parse_value(value: Column, schema: StructType,
                 optional_arrays: tuple[str, ...] = ()) -> tuple[Column, Column, Column]:
     """(blank, valid, record) columns for a text column holding one JSON record per row."""
-    v = F.from_json(value, VariantType(), STRICT_JSON)
+    v = F.from_json(_json_text(value), VariantType(), STRICT_JSON)
     blank = is_blank(value)
     valid = F.coalesce(~blank & v.isNotNull() & _conforms(v, schema, "$", optional_arrays), F.lit(False))
     record = F.when(valid, _typed(value, schema))
@@ -137,7 +145,7 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     schema = KIND_SCHEMAS[kind]
     optional = OPTIONAL_EMPTY_ARRAYS.get(kind, ())
     rows = lines.where(F.col("source_file").startswith(landing_prefix(kind)))
-    parsed = rows.withColumn("_v", F.from_json(F.col("value"), VariantType(), STRICT_JSON))
+    parsed = rows.withColumn("_v", F.from_json(_json_text(F.col("value")), VariantType(), STRICT_JSON))
     blank = is_blank(F.col("value"))
     valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, "$", optional)
     # The variant is parsed once into a column and shared by every check.
@@ -155,7 +163,7 @@ def validity_by_kind(lines: DataFrame) -> DataFrame:
     lines of an unknown kind are never valid.
     """
     kind = feed_kind(F.col("source_file"))
-    parsed = lines.withColumn("kind", kind).withColumn("_v", F.from_json(F.col("value"), VariantType(), STRICT_JSON))
+    parsed = lines.withColumn("kind", kind).withColumn("_v", F.from_json(_json_text(F.col("value")), VariantType(), STRICT_JSON))
     blank = is_blank(F.col("value"))
     checks = None
     for name, schema in KIND_SCHEMAS.items():

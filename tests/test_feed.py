@@ -94,3 +94,13 @@ def test_order_value_by_week_matches_plain_python(spark, data_dir, scale):
     got = {r.week_start.astimezone(dt.timezone.utc): (r.order_lines, r.orders, r.customers, r.order_value)
            for r in order_value_by_week(lines).collect()}
     assert got == {k: (v[0], len(v[1]), len(v[2]), float(v[3])) for k, v in want.items()}
+
+
+def test_any_leading_white_space_is_trimmed(spark):
+    # Made-up line after a form feed, a vertical tab and a blank.
+    line = '\x0c\x0b {"product":{"product_id":1,"size_id":2,"color":"Red"},"product_name":"Shirt","brand":"B",' \
+           '"material":"m","price":5.0,"quantity":1,"availability_status":1},'
+    lines = spark.createDataFrame([("landing/products/a.json", 1, line)], "source_file string, line_no long, value string")
+    valid, quarantine = feed.ingest_lines(lines, "products")
+    assert [r.product.product_id for r in valid.collect()] == [1]
+    assert quarantine.count() == 0

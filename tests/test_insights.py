@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from brute import WHITESPACE
@@ -111,19 +110,25 @@ def test_segments_cover_every_customer(spark, data_dir):
     assert seg.count() == orders.select("customer.customer_id").distinct().count()
 
 
-def test_repeat_buyer_model_held_out(spark, data_dir):
-    tables_dir = tables(data_dir, "sf0.01")
-    scored = models.repeat_buyer_model(read_table(spark, tables_dir, "shop_orders"),
-                                       read_table(spark, tables_dir, "customers"),
-                                       read_table(spark, tables_dir, "genders"))
-    test = scored.where(F.col("split") == "test")
-    stats = test.agg(F.avg(F.col("repeat").cast("double")).alias("base"),
-                     F.avg((F.col("repeat") == F.col("predicted")).cast("double")).alias("acc")).first()
-    majority = max(stats.base, 1 - stats.base)
-    assert stats.acc >= majority - 0.02
-    auc = BinaryClassificationEvaluator(rawPredictionCol="p_repeat", labelCol="label").evaluate(
-        test.select(F.col("p_repeat"), F.col("repeat").cast("double").alias("label")))
-    assert 0.0 <= auc <= 1.0
+def test_repeat_buyer_model_finds_a_planted_signal(spark):
+    # Made-up shop: customers over 50 from the coast order twice, everyone else once; half the
+    # customers do, so guessing one answer for all is right half the time.
+    n = 600
+    older = F.col("customer_id") % 2 == 0
+    customers = spark.range(1, n + 1).select(F.col("id").alias("customer_id")).select(
+        "customer_id", F.struct(F.lit("F").alias("first_name"), F.lit("L").alias("last_name")).alias("name"),
+        F.lit(None).cast("string").alias("email"), F.lit(6000000000).cast("long").alias("contact_no"),
+        F.when(older, "Harbour, Coast").otherwise("Mill, Hills").alias("address"),
+        F.when(older, 60).otherwise(30).cast("int").alias("age"), F.lit(1).alias("gender_id"))
+    item_type = schemas.ORDER["order_items"].dataType
+    orders = (customers.withColumn("k", F.explode(F.when(older, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+              .select((F.col("customer_id") + F.col("k") * n).alias("order_id"), F.struct(*customers.columns).alias("customer"),
+                      F.lit(1).cast("long").alias("payment_id"), F.array().cast(item_type).alias("order_items")))
+    genders = spark.createDataFrame([(1, "Male")], "gender_id int, gender string")
+    scored = models.repeat_buyer_model(orders, customers, genders)
+    assert scored.count() == n
+    right = scored.where("split = 'test'").agg(F.avg((F.col("repeat") == F.col("predicted")).cast("double"))).head()[0]
+    assert right > 0.95
 
 
 def test_identity_clusters_on_a_long_chain(spark):
