@@ -1,41 +1,8 @@
-"""Connected components of links between ids."""
+"""Groups of linked items inside one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from shoplens.llm.storage import stored
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(id, component): the smallest id that each linked id reaches; ``links`` are pairs (a, b) of longs.
-
-    Rounds of large-star and small-star steps connect every id to ever
-    smaller ones until each component is a star around its smallest id.  Each
-    step is a grouped minimum and a join back, so no task gathers the
-    neighbours of an id.  Ids without a link to another id are not returned.
-    """
-    edges = stored(links.where(F.col("a") != F.col("b"))
-                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).head()
-        if state[0] == 0 or tuple(state) == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        before = tuple(state)
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
-        large = (both.where(F.col("b") > F.col("a")).join(least, F.col("a") == F.col("_a"))
-                 .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
-        least = large.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
-        small = (large.join(least, F.col("a") == F.col("_a"))
-                 .select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")),
-                                           F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("e"))
-                 .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())
-        edges = stored(small, "links")
 
 
 class Groups:

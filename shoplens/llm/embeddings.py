@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import Groups, connected_components
+from shoplens.llm.components import Groups
 from shoplens.llm.storage import stored
+from shoplens.operators.graphs import connected_components
 
 MOST_PIVOTS = 2_048
 """The largest number of pivots, which every task holds."""

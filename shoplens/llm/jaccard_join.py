@@ -24,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.components import Groups, connected_components
+from shoplens.llm.components import Groups
 from shoplens.llm.storage import possible_rows, stored
 from shoplens.llm.text_arrays import flat_bytes, lower_ascii, mix, row_slices, running_hash, span_hash, with_text_columns, word_spans
+from shoplens.operators.graphs import connected_components
 
 TASK_GRAMS = 1_500_000
 """N-grams that one verifying task holds, about."""
