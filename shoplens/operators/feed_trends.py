@@ -1,4 +1,4 @@
-"""Trends over the landed order feed, by week of arrival.
+"""What the landed feed says over time: weekly order value, returning customers, newest product names.
 
 Only valid order lines count (the same rules as order ingestion); re-appended
 lines count again, as they do in the running totals.  Weeks start on Monday
@@ -7,7 +7,7 @@ lines count again, as they do in the running totals.  Weeks start on Monday
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import money
@@ -38,3 +38,38 @@ def order_value_by_week(lines: DataFrame) -> DataFrame:
         money.sum_amount("value").alias("order_value"))
     return agg.select("week_start", "order_lines", F.col("orders").cast("bigint"),
                       F.col("customers").cast("bigint"), "order_value")
+
+
+_ARRIVAL = ("arrived_at", "source_file", "line_no")
+"""The order in which lines arrived."""
+
+
+def latest_product_names(lines: DataFrame) -> DataFrame:
+    """One row per product id: the name in its last valid line, even if that name is null or empty."""
+    parsed = feed.parse_lines(lines, "products").where("valid")
+    names = parsed.select(F.col("record.product.product_id").alias("product_id"),
+                          F.struct("record.product_name").alias("named"), F.struct(*_ARRIVAL).alias("arrival"))
+    last = names.groupBy("product_id").agg(F.max_by("named", "arrival").alias("last"))
+    return last.select("product_id", F.col("last.product_name").alias("product_name"))
+
+
+def weekly_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers who order again in later weeks, by the week of their first order.
+
+    Lines with the same order id are one order, dated by the first of them.
+    A customer's distinct weeks fit one row, so each customer is shuffled
+    once, after repeated weeks are gone.
+    """
+    parsed = feed.parse_lines(lines, "orders").where("valid")
+    first = (parsed.groupBy(F.col("record.order_id").alias("order_id"))
+             .agg(F.min(F.struct(*_ARRIVAL, F.col("record.customer.customer_id").alias("customer_id"))).alias("first")))
+    utc_week = F.to_date(F.date_trunc("week", F.to_utc_timestamp("first.arrived_at", F.current_timezone())))
+    weeks = (first.groupBy(F.col("first.customer_id").alias("customer_id"))
+             .agg(F.collect_set(utc_week).alias("weeks")))
+    active = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    # Everyone is active in their own first week, so that week's count is the cohort's size.
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return active.select("cohort_week", "weeks_later", size.alias("customers"), "active_customers",
+                         (F.col("active_customers") * 100.0 / size).cast("double").alias("retention_rate"))

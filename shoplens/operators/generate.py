@@ -169,35 +169,15 @@ def dense_index(df: DataFrame, name: str = "idx") -> tuple[DataFrame, int]:
     return ordered.select(*cols, (offset + local).alias(name)), total
 
 
-def _with_items(orders: DataFrame, product_pool: DataFrame, n_products: int, seed: int) -> DataFrame:
-    """Add ``order_items`` to rows with an ``order_id``: 1 to 6 items drawn with replacement.
+FEW_ORDERS = 10_000
+"""Up to so many orders are sent to the pools, rather than the pools shuffled to them."""
 
-    One equi-join per item slot against the indexed pool (no regrouping), so
-    the same code runs on a stream, where a regroup would need state.
-    """
-    oid = F.col("order_id")
-    orders = orders.withColumn("_k", uniform(seed, "items", *RANGES["items"], oid).cast("int"))
-    product_struct = F.struct(*[F.col(f.name) for f in schemas.PRODUCT.fields])
-    pool = product_pool.select(F.col("idx").alias("_pidx"), product_struct.alias("_spec"))
-    for slot in range(1, MAX_ITEMS + 1):
-        slot_key = F.lit(slot)
-        orders = orders.withColumn("_pidx", uniform(seed, "product", 0, n_products - 1, oid, slot_key))
-        orders = orders.join(pool, "_pidx", "left").drop("_pidx")
-        stock = F.col("_spec.quantity")
-        item = F.struct(F.col("_spec").alias("product_specs"),
-                        uniform_upto(seed, "units", 1, stock + 1, oid, slot_key).cast("int").alias("quantity"),
-                        uniform(seed, "status", *RANGES["status"], oid, slot_key).cast("int")
-                        .alias("order_status_id"))
-        orders = orders.withColumn(f"_item{slot}", item).drop("_spec")
-    items = F.slice(F.array(*[F.col(f"_item{s}") for s in range(1, MAX_ITEMS + 1)]), 1, F.col("_k"))
-    return orders.withColumn("order_items", items).drop("_k", *[f"_item{s}" for s in range(1, MAX_ITEMS + 1)])
-
-
-def _items_regrouped(order_ids: DataFrame, product_pool: DataFrame, n_products: int, seed: int) -> DataFrame:
-    """(order_id, order_items) for a batch: explode item slots, one pool join, regroup per order.
-
-    Three shuffles whatever the item count, against one growing join per slot
-    in :func:`_with_items`; each order's list holds at most six items.
+
+def _items_regrouped(order_ids: DataFrame, product_pool: DataFrame, n_products: int, seed: int,
+                     few: bool = False) -> DataFrame:
+    """(order_id, order_items): explode item slots, one pool join, regroup per order.
+
+    Each order's list holds at most six items.
     """
     oid = F.col("order_id")
     slots = (order_ids.select("order_id")
@@ -206,7 +186,7 @@ def _items_regrouped(order_ids: DataFrame, product_pool: DataFrame, n_products:
     slots = slots.withColumn("_pidx", uniform(seed, "product", 0, n_products - 1, oid, F.col("slot")))
     pool = product_pool.select(F.col("idx").alias("_pidx"),
                                F.struct(*[F.col(f.name) for f in schemas.PRODUCT.fields]).alias("_spec"))
-    joined = slots.join(pool, "_pidx")
+    joined = (F.broadcast(slots) if few else slots).join(pool, "_pidx")
     stock = F.col("_spec.quantity")
     item = F.struct(F.col("_spec").alias("product_specs"),
                     uniform_upto(seed, "units", 1, stock + 1, oid, F.col("slot")).cast("int").alias("quantity"),
@@ -225,18 +205,6 @@ def generate_order_items(order_ids: DataFrame, products: DataFrame, seed: int =
     return _items_regrouped(order_ids, prod, n_p, seed)
 
 
-def orders_at(positions: DataFrame, customer_pool: DataFrame, n_customers: int,
-              product_pool: DataFrame, n_products: int, n: int, seed: int) -> DataFrame:
-    """The orders at positions 0..n-1 of a generated table, one join per item slot (usable on a stream)."""
-    orders = positions_to_ids(positions, n, seed).withColumnRenamed("id", "order_id")
-    oid = F.col("order_id")
-    orders = orders.withColumn("_cidx", uniform(seed, "customer", 0, n_customers - 1, oid))
-    cust = customer_pool.select(F.col("idx").alias("_cidx"), F.struct(
-        *[F.col(f.name) for f in schemas.CUSTOMER.fields]).alias("customer"))
-    orders = _with_items(orders.join(cust, "_cidx", "left"), product_pool, n_products, seed)
-    return orders.select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items")
-
-
 def order_pools(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, int, DataFrame, int]:
     """Indexed customer rows and indexed orderable products, with their sizes."""
     cust, n_c = dense_index(customers.select(*[f.name for f in schemas.CUSTOMER.fields]))
@@ -248,18 +216,24 @@ def order_pools(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, i
     return cust, n_c, prod, n_p
 
 
-def generate_orders(customers: DataFrame, products: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
-    """``n`` orders with ids 1..n, each drawn from the pools as described above.
+def orders_at(positions: DataFrame, pools: tuple[DataFrame, int, DataFrame, int], n: int, seed: int = 0,
+              few: bool = False) -> DataFrame:
+    """The orders at some of the positions 0..n-1 of a generated table.
 
-    Same rows as the streaming feed; a batch regroups items per order instead
-    of joining once per item slot.
+    With ``few``, for at most :data:`FEW_ORDERS` positions, the orders are
+    broadcast to the pools, so neither pool is shuffled.
     """
-    cust, n_c, prod, n_p = order_pools(customers, products)
-    positions = customers.sparkSession.range(n).withColumnRenamed("id", "position")
+    cust, n_c, prod, n_p = pools
     ids = positions_to_ids(positions, n, seed).select(F.col("id").alias("order_id"))
-    items = _items_regrouped(ids, prod, n_p, seed)
+    items = (_items_regrouped(ids, prod, n_p, seed, few)
+             .withColumn("_cidx", uniform(seed, "customer", 0, n_c - 1, F.col("order_id"))))
     customer = cust.select(F.col("idx").alias("_cidx"), F.struct(
         *[F.col(f.name) for f in schemas.CUSTOMER.fields]).alias("customer"))
-    with_customer = (items.withColumn("_cidx", uniform(seed, "customer", 0, n_c - 1, F.col("order_id")))
-                     .join(customer, "_cidx"))
-    return with_customer.select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items")
+    return ((F.broadcast(items) if few else items).join(customer, "_cidx")
+            .select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items"))
+
+
+def generate_orders(customers: DataFrame, products: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
+    """``n`` orders with ids 1..n, each drawn from the pools as described above."""
+    positions = customers.sparkSession.range(n).withColumnRenamed("id", "position")
+    return orders_at(positions, order_pools(customers, products), n, seed)

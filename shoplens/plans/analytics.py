@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import breakdowns, inventory, lookups, orders, reports
+from shoplens.operators import breakdowns, inventory, lookups, orders, reports, restock
 from shoplens.sources.tables import read_table
 
 
@@ -215,3 +215,8 @@ def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returned and cancelled units and their rates per product."""
     return breakdowns.return_rate_by_product(_orders(spark, tables_dir),
                                              read_table(spark, tables_dir, "order_statuses"))
+
+
+def restock_needs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variants whose open orders need more units than are in stock."""
+    return restock.restock_needs(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "products"))

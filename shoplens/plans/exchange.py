@@ -55,6 +55,16 @@ def order_value_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_trends.order_value_by_week(read_table(spark, tables_dir, "feed_lines"))
 
 
+def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers who order again in later weeks, by the week of their first landed order."""
+    return feed_trends.weekly_cohort_retention(read_table(spark, tables_dir, "feed_lines"))
+
+
+def latest_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest landed name of each product id."""
+    return feed_trends.latest_product_names(read_table(spark, tables_dir, "feed_lines"))
+
+
 def export_json_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append customers, products and orders to one folder each as comma-ended JSON lines."""
     out = out_dir or new_work_dir(spark, "export")

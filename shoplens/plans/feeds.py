@@ -1,31 +1,25 @@
-"""Generated order feed over the shop's own customers and products."""
+"""Generated orders over the shop's own customers and products, as a table or as a feed."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import generate
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import read_table
 from shoplens.streaming.order_feed import run_order_feed
 
-ORDERS_PER_FEED_LINE = 50
-"""Default feed size: one generated order per this many stored order rows."""
 
+def generate_orders(spark: SparkSession, tables_dir: str, n: int | None = None, seed: int = 0) -> DataFrame:
+    """n new orders, by default as many as there are customers."""
+    customers = read_table(spark, tables_dir, "customers")
+    return generate.generate_orders(customers, read_table(spark, tables_dir, "products"),
+                                    customers.count() if n is None else n, seed)
 
-def order_feed_stream(spark: SparkSession, tables_dir: str, n: int | None = None,
-                      rows_per_batch: int | None = None, seed: int = 0) -> DataFrame:
-    """Append n generated orders as comma-ended JSON lines, a batch per start; return the lines.
 
-    By default n grows with the stored orders, and the feed is split into
-    four micro-batches, each run as its own start of the query.
-    """
-    customers = read_table(spark, tables_dir, "customers")
-    products = read_table(spark, tables_dir, "products")
-    if n is None:
-        n = max(1, read_table(spark, tables_dir, "shop_orders").count() // ORDERS_PER_FEED_LINE)
-    rows_per_batch = rows_per_batch or max(1, math.ceil(n / 4))
+def order_feed_stream(spark: SparkSession, tables_dir: str, n: int = 10, rows_per_batch: int = 1,
+                      seed: int = 0) -> DataFrame:
+    """Append n generated orders as comma-ended JSON lines, a few per micro-batch; return the lines."""
     base = new_work_dir(spark, "order-feed")
-    return run_order_feed(spark, customers, products, f"{base}/lines", f"{base}/checkpoint",
-                          n, rows_per_batch, seed)
+    return run_order_feed(spark, read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "products"),
+                          f"{base}/lines", f"{base}/checkpoint", n, rows_per_batch, seed)

@@ -38,13 +38,31 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
+def _is_committed(spark: SparkSession, batch_id: int, root: str) -> bool:
+    jvm, fs, path = _fs(spark, root)
+    return bool(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, f"batch={batch_id}-*/_SUCCESS")))
+
+
+def _new_folder(batch_id: int, root: str) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
+
+
 def append_batch(df: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch unless that batch is already committed."""
-    spark = df.sparkSession
-    if batch_id in committed_batches(spark, root):
-        return
-    target = f"{root.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(target)
+    if not _is_committed(df.sparkSession, batch_id, root):
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(_new_folder(batch_id, root))
+
+
+def append_text(lines: DataFrame, batch_id: int, root: str) -> None:
+    """Write one micro-batch of text lines unless that batch is already committed."""
+    if not _is_committed(lines.sparkSession, batch_id, root):
+        lines.write.text(_new_folder(batch_id, root))
+
+
+def read_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text lines of all committed batches."""
+    folders = list(committed_batches(spark, root).values())
+    return spark.read.text(folders) if folders else spark.createDataFrame([], "value string")
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:

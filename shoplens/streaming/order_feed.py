@@ -2,77 +2,77 @@
 
 A ``rate-micro-batch`` source numbers the records; each micro-batch turns
 ``rows_per_batch`` numbers into customers, products or orders exactly as the
-batch generators in :mod:`shoplens.operators.generate` do (orders by
-stream-static joins against the indexed customer and product pools, one per
-item slot) and the text file sink appends their lines exactly once.  Numbers
-from n on are dropped, so the folder ends with exactly n lines however often
-the query is stopped and started again from its checkpoint.
+generators in :mod:`shoplens.operators.generate` do.  Customers and products
+are plain functions of their number and go through the text file sink.  Orders
+join the customer and product pools once per batch and go to a sink that skips
+batches it already holds.  Numbers from n on are dropped, so the folder ends
+with exactly n lines however often the query is stopped and started again
+from its checkpoint.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import generate
 from shoplens.sources.json_lines import json_line
+from shoplens.streaming import batch_sink
 
 
-def start_feed(spark: SparkSession, kind: str, out_dir: str, checkpoint_dir: str, n: int,
-               rows_per_batch: int = 1, seed: int = 0, customers: DataFrame | None = None,
-               products: DataFrame | None = None, pools=None,
-               available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) a feed of ``kind`` 'customers', 'products' or 'orders'."""
+def _positions(spark: SparkSession, rows_per_batch: int) -> DataFrame:
     numbers = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
                .option("startTimestamp", 0).load())
-    positions = numbers.where(F.col("value") < F.lit(n)).select(F.col("value").alias("position"))
-    if kind == "customers":
-        records = generate.customers_at(positions, n, seed)
-    elif kind == "products":
-        records = generate.products_at(positions, n, seed)
-    elif kind == "orders":
-        cust, n_c, prod, n_p = pools or generate.order_pools(customers, products)
-        records = generate.orders_at(positions, cust, n_c, prod, n_p, n, seed)
-    else:
+    return numbers.select(F.col("value").alias("position"))
+
+
+def start_feed(spark: SparkSession, kind: str, out_dir: str, checkpoint_dir: str, n: int,
+               rows_per_batch: int = 1, seed: int = 0, available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) a feed of 'customers' or 'products'; with ``available_now``, one batch a start."""
+    makers = {"customers": generate.customers_at, "products": generate.products_at}
+    if kind not in makers:
         raise ValueError(f"unknown record kind {kind!r}")
-    lines = records.select(json_line(records).alias("value"))
-    writer = (lines.writeStream.format("text").option("path", out_dir)
-              .option("checkpointLocation", checkpoint_dir))
+    records = makers[kind](_positions(spark, rows_per_batch).where(F.col("position") < n), n, seed)
+    writer = (records.select(json_line(records).alias("value")).writeStream.format("text")
+              .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def start_order_feed(spark: SparkSession, customers: DataFrame, products: DataFrame, out_dir: str,
-                     checkpoint_dir: str, n: int, rows_per_batch: int = 1, seed: int = 0,
-                     pools=None, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the order feed; with ``available_now`` one micro-batch runs per start."""
-    return start_feed(spark, "orders", out_dir, checkpoint_dir, n, rows_per_batch, seed,
-                      customers, products, pools, available_now)
-
-
 def feed_lines_written(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed lines: order_id and the line text."""
-    text = spark.read.text(out_dir)
-    return text.select(F.get_json_object("value", "$.order_id").cast("bigint").alias("order_id"),
-                       F.col("value").alias("line"))
+    """The committed order lines: order_id and the line text."""
+    return batch_sink.read_text(spark, out_dir).select(
+        F.get_json_object("value", "$.order_id").cast("bigint").alias("order_id"), F.col("value").alias("line"))
 
 
 def run_order_feed(spark: SparkSession, customers: DataFrame, products: DataFrame, out_dir: str,
                    checkpoint_dir: str, n: int, rows_per_batch: int = 1, seed: int = 0,
-                   max_starts: int | None = None) -> DataFrame:
-    """Start the feed again and again until all n lines are in the folder; returns them."""
+                   max_batches: int | None = None) -> DataFrame:
+    """Run (or resume) the order feed until all n lines are in the folder; returns them.
+
+    ``max_batches`` stops it earlier, after about so many batches; the next run goes
+    on from there.  A feed that ends by itself before its last line raises.
+    """
     pools = generate.order_pools(customers, products)
-    starts = max_starts or (-(-n // rows_per_batch) + 1)
-    for _ in range(starts):
-        query = start_order_feed(spark, customers, products, out_dir, checkpoint_dir, n,
-                                 rows_per_batch, seed, pools)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        if feed_lines_written(spark, out_dir).count() >= n:
-            break
-    else:
-        if max_starts is None:
-            raise RuntimeError(f"the order feed ended before {n} lines were written to {out_dir}")
+    finished = threading.Event()
+    batches = 0
+
+    def append(positions: DataFrame, batch_id: int) -> None:
+        nonlocal batches
+        orders = generate.orders_at(positions.where(F.col("position") < n), pools, n, seed,
+                                    few=rows_per_batch <= generate.FEW_ORDERS)
+        batch_sink.append_text(orders.select(json_line(orders).alias("value")), batch_id, out_dir)
+        batches += 1
+        if batches == max_batches or not positions.where(F.col("position") >= n - 1).isEmpty():
+            finished.set()
+
+    query = (_positions(spark, rows_per_batch).writeStream.foreachBatch(append)
+             .option("checkpointLocation", checkpoint_dir).start())
+    while not finished.wait(0.1):
+        if not query.isActive:
+            raise query.exception() or RuntimeError(f"the order feed ended before {n} lines were in {out_dir}")
+    query.stop()
     return feed_lines_written(spark, out_dir)

@@ -8,7 +8,7 @@ from conftest import tables
 from shoplens.operators import generate
 from shoplens.sources.json_lines import json_line
 from shoplens.sources.tables import read_table
-from shoplens.streaming.order_feed import run_order_feed
+from shoplens.streaming.order_feed import feed_lines_written, run_order_feed
 
 
 def test_unique_ids_are_a_permutation(spark):
@@ -53,7 +53,8 @@ def test_feed_stream_equals_batch_after_restarts(spark, data_dir, tmp_path):
     customers = read_table(spark, tables_dir, "customers")
     products = read_table(spark, tables_dir, "products")
     out, checkpoint = str(tmp_path / "lines"), str(tmp_path / "checkpoint")
-    run_order_feed(spark, customers, products, out, checkpoint, n=30, rows_per_batch=7, seed=4, max_starts=2)
+    run_order_feed(spark, customers, products, out, checkpoint, n=30, rows_per_batch=7, seed=4, max_batches=2)
+    assert 14 <= feed_lines_written(spark, out).count() < 30
     lines = run_order_feed(spark, customers, products, out, checkpoint, n=30, rows_per_batch=7, seed=4)
     got = lines.collect()
     assert sorted(r.order_id for r in got) == list(range(1, 31))
