@@ -1,12 +1,14 @@
 """Link near-duplicate embeddings through a pivot-permutation index.
 
-Reference points (pivots) are drawn from the vectors.  Each vector is
-described by its nearest pivots in order, and listed under each of them.
-Vectors that share enough pivots are candidates and are compared exactly.  A
-pair is compared only under the first pivot that it shares, so no link is
-counted twice.  Identical vectors are folded into one with a count, and long
-lists are cut into blocks that meet pairwise, so a crowded region is spread
-over many tasks.
+Reference points (pivots) are drawn from the vectors, well apart from each
+other, so that the members of a crowded group have their nearest pivots in
+common.  Each vector is described by its nearest pivots in order, and listed
+under each of them.  Vectors that share enough pivots are candidates and are
+compared exactly.  A pair counts only under the first pivot that it shares, so
+no link is counted twice.  Identical vectors are folded into one with a count,
+and long lists are cut into blocks that meet pairwise, so a crowded region is
+spread over many tasks.  Pivots of crowded regions come first; in later lists
+the blocks of a group that already met do not meet again.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ NEAREST = 10
 SHARED = 2
 """A pair is compared if it shares this many of its nearest pivots."""
 
+APART = 0.7
+"""Pivots are less similar to each other than this share of the similarity that links vectors."""
+
 BLOCK_ROWS = 2_000
 
 
@@ -51,6 +56,18 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (length["n"] if length else 0))
 
 
+def spread_pivots(drawn: np.ndarray, similar: float) -> np.ndarray:
+    """Unit rows of ``drawn`` less similar to each other than ``similar``, those nearest to most rows first."""
+    near = drawn @ drawn.T
+    kept, free = [], np.ones(len(drawn), bool)
+    for row in range(len(drawn)):
+        if free[row]:
+            kept.append(row)
+            free &= near[row] < similar
+    crowd = np.bincount(near[:, kept].argmax(axis=1), minlength=len(kept))
+    return drawn[kept][np.argsort(-crowd, kind="stable")]
+
+
 def _pivot_lists(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """``vectors`` plus ``pivots``: the numbers of the nearest pivots, nearest first."""
     dimension = pivots.shape[1]
@@ -67,10 +84,41 @@ def _pivot_lists(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFr
     return vectors.mapInArrow(order, "vec_id long, copies long, embedding array<double>, pivots array<int>")
 
 
+def _block_entries(listed: DataFrame) -> DataFrame:
+    """Every vector under each of its pivots, once for each pair of blocks (i, j) in which it is compared.
+
+    In a list of more than one block, the vectors whose first pivot is the
+    most common earlier one have met under that pivot: they get blocks of
+    their own (``met``), which are compared with the other blocks only.
+    """
+    first = F.array_min("pivots").alias("first")
+    counts = listed.select(F.explode("pivots").alias("_pivot"), first).groupBy("_pivot", "first").agg(F.count(F.lit(1)).alias("n"))
+    most = F.max(F.when(F.col("first") < F.col("_pivot"), F.struct("n", "first")))
+    blocks = lambda rows: F.ceil(rows / BLOCK_ROWS).cast("int")
+    sizes = (counts.groupBy("_pivot").agg(F.sum("n").alias("rows"), most.alias("most"))
+             .withColumn("most", F.when(F.col("rows") > BLOCK_ROWS, F.col("most")))
+             .withColumn("met_rows", F.coalesce("most.n", F.lit(0)))
+             .select("_pivot", F.col("most.first").alias("met_first"), blocks(F.col("met_rows")).alias("met_blocks"),
+                     blocks(F.col("rows") - F.col("met_rows")).alias("blocks")))
+    block = lambda count: F.pmod(F.xxhash64("vec_id"), F.greatest(count, F.lit(1))).cast("int")
+    met = F.coalesce(F.col("first") == F.col("met_first"), F.lit(False))
+    return (listed.withColumn("first", first).withColumn("pivot", F.explode("pivots"))
+            .join(F.broadcast(sizes), F.col("pivot") == F.col("_pivot"))
+            .withColumn("own", F.when(met, F.col("blocks") + block(F.col("met_blocks"))).otherwise(block(F.col("blocks"))))
+            .withColumn("others", F.when(met, F.col("blocks")).otherwise(F.col("blocks") + F.col("met_blocks")))
+            .where(F.col("others") > 0)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("others", F.lit(1)) - 1)))
+            .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
+                    "vec_id", "copies", "embedding", "pivots"))
+
+
 def linked_pairs(x: np.ndarray, y: np.ndarray, px: np.ndarray, py: np.ndarray, pivot: int,
                  cosine: float, shared: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of pairs that are near enough, share enough pivots, and share none before ``pivot``."""
     a, b = np.nonzero(x @ y.T >= cosine)
+    least, other = px.min(axis=1)[a], py.min(axis=1)[b]
+    new = (least != other) | (least == pivot)
+    a, b = a[new], b[new]
     keep = np.zeros(len(a), bool)
     for start in range(0, len(a), 50_000):
         one, two = px[a[start:start + 50_000]], py[b[start:start + 50_000]]
@@ -100,14 +148,9 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.9, nearest: int = N
     drawn = distinct.orderBy(F.xxhash64("vec_id", F.lit(11)), "vec_id").limit(number).select("embedding").toArrow()
     vectors = drawn.column(0).combine_chunks()
     dimension = len(vectors[0])
-    pivots = unit_rows(vectors, dimension)
+    pivots = spread_pivots(unit_rows(vectors, dimension), cosine * APART)
     listed = stored(_pivot_lists(distinct, pivots, nearest), "pivot-lists")
-    sizes = listed.select(F.explode("pivots").alias("_pivot")).groupBy("_pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    entries = (listed.withColumn("pivot", F.explode("pivots")).join(F.broadcast(sizes), F.col("pivot") == F.col("_pivot"))
-               .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                       "vec_id", "copies", "embedding", "pivots"))
+    entries = _block_entries(listed)
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

@@ -24,3 +24,15 @@ def test_links_match_brute_force_and_odd_vectors_stay_alone(spark):
     assert got[410] == got[0] and got[0][1] == 0
     assert all(got[1000 + i] == (0, 1000 + i) for i in range(len(odd)))
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+def test_a_crowded_group_of_distinct_near_copies_keeps_its_links(spark):
+    draw = np.random.default_rng(5)
+    group = draw.normal(size=24) + draw.normal(scale=0.28, size=(5_000, 24))
+    vectors = np.concatenate([group, draw.normal(size=(1_000, 24))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in near_duplicates(table).collect()}
+    assert all(got[i] <= n for i, n in enumerate(expected.tolist()))
+    assert sum(got.values()) >= 0.99 * expected.sum() > 1_000_000
