@@ -13,6 +13,10 @@ Spark samples.  Equal leading bytes share a bucket, so no match crosses a
 bucket's boundary.  A bucket sorts its windows by multikey quicksort over
 tokens of ``TOKEN`` bytes: after each token only ties are sorted further, and
 ties after the last token are repeated windows.
+
+A passage that very many texts surround differently gives more stretches
+around one anchor than a bucket should hold.  Their windows are hashed and
+counted one by one instead, so they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import possible_rows, stored
-from shoplens.llm.text_arrays import flat_bytes, mix, row_slices, running_hash, span_hash
+from shoplens.llm.text_arrays import flat_bytes, frugal, mix, row_slices, running_hash, span_hash
 
 LEAD = 64
 TOKEN = 50
@@ -33,6 +37,8 @@ BUCKET_STRETCHES = 2_500
 """Stretches, of less than twice ``length`` bytes each, that one bucket sorts, about."""
 
 STRETCH = "doc_id long, lead long, stretch long, first long, windows int"
+PARTS = "lead long, stretch long, parts array<struct<start:int,end:int>>"
+PART_LISTS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,16 +71,25 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return owner[firsts], firsts, ends - firsts + 1, leads[anchor], span_hash(running, firsts, ends + length)
 
 
+def window_starts(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(windows of each text, start of every window), for texts one after another."""
+    windows = np.diff(offsets) - length + 1
+    return windows, np.repeat(offsets[:-1] - np.cumsum(windows) + windows, windows) + np.arange(int(windows.sum()))
+
+
+def token_keys(running: np.ndarray, at: np.ndarray, group: np.ndarray, place: int, length: int) -> np.ndarray:
+    """Keys of windows after the token at ``place``, from their keys before it."""
+    return mix(group + np.uint64(place)) + span_hash(running, at + place, at + min(place + TOKEN, length))
+
+
 def repeated_windows(texts: pa.Array, leads: np.ndarray, length: int) -> np.ndarray:
     """For every window of the texts, one after another, whether it occurs again after the same lead."""
     data, offsets = flat_bytes(texts)
     running = running_hash(data)
-    windows = np.diff(offsets) - length + 1
-    starts = np.repeat(offsets[:-1] - np.cumsum(windows) + windows, windows) + np.arange(int(windows.sum()))
+    windows, starts = window_starts(offsets, length)
     tied, group = np.arange(len(starts)), np.repeat(leads.view(np.uint64), windows)
     for place in range(0, length, TOKEN):
-        at = starts[tied] + place
-        key = mix(group + np.uint64(place)) + span_hash(running, at, at + min(TOKEN, length - place))
+        key = token_keys(running, starts[tied], group, place, length)
         order = np.argsort(key)
         ordered = key[order]
         same = ordered[1:] == ordered[:-1]
@@ -106,12 +121,18 @@ def _all_stretches(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(find, STRETCH)
 
 
+def _as_texts(values: pa.Array) -> pa.Array:
+    """Binary values as strings, without a check that they are whole characters."""
+    values = values.cast(pa.large_binary())
+    return pa.LargeStringArray.from_buffers(len(values), values.buffers()[1], values.buffers()[2], offset=values.offset)
+
+
 def _cut_stretches(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(lead, stretch, text) of the wanted stretches, cut out of their documents."""
-    lists = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("lead", "stretch", "first", "windows")).alias("cuts"))
+    """(lead, stretch, common, text) of the wanted stretches, cut out of their documents."""
+    lists = wanted.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("lead", "stretch", "common", "first", "windows")).alias("cuts"))
     rows = possible_rows(documents.select("doc_id", "text"), "doc_id", wanted, "doc_id").join(lists, F.col("doc_id") == F.col("_doc"))
     return (rows.select(F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("cut"))
-            .select("cut.lead", "cut.stretch", F.substring(F.col("text"), (F.col("cut.first") + 1).cast("int"),
+            .select("cut.lead", "cut.stretch", "cut.common", F.substring(F.col("text"), (F.col("cut.first") + 1).cast("int"),
                                                           F.col("cut.windows") + (length - 1)).alias("text")))
 
 
@@ -122,8 +143,7 @@ def _compared(cut: DataFrame, buckets: int, length: int) -> DataFrame:
         if not parted:
             return
         table = pa.Table.from_batches(parted)
-        texts = table.column("text").combine_chunks().cast(pa.large_binary())
-        texts = pa.LargeStringArray.from_buffers(len(texts), texts.buffers()[1], texts.buffers()[2], offset=texts.offset)
+        texts = _as_texts(table.column("text").combine_chunks())
         sizes = np.diff(flat_bytes(texts)[1]) - length + 1
         found = repeated_windows(texts, table.column("lead").to_numpy(), length)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -131,13 +151,47 @@ def _compared(cut: DataFrame, buckets: int, length: int) -> DataFrame:
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             start, end = runs(found[a:b])
             parts.append([{"start": s, "end": e} for s, e in zip(start.tolist(), end.tolist())])
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         yield pa.RecordBatch.from_arrays([table.column("lead").combine_chunks(), table.column("stretch").combine_chunks(),
-                                          pa.array(parts, kind)], names=["lead", "stretch", "parts"])
+                                          pa.array(parts, PART_LISTS)], names=["lead", "stretch", "parts"])
+
+    return (cut.select("lead", "stretch", "text").repartitionByRange(buckets, "lead")
+            .mapInArrow(compare, PARTS).where(F.size("parts") > 0))
+
+
+def _counted(cut: DataFrame, length: int) -> DataFrame:
+    """The same as ``_compared``, by counting the hash of every window."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in row_slices(batch.column(2)):
+                part = batch.slice(a, b - a)
+                data, offsets = flat_bytes(_as_texts(part.column(2)))
+                windows, starts = window_starts(offsets, length)
+                running, lead = running_hash(data), np.repeat(part.column(0).to_numpy(), windows)
+                key = lead.view(np.uint64)
+                for place in range(0, length, TOKEN):
+                    key = token_keys(running, starts, key, place, length)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(lead), pa.array(np.repeat(part.column(1).to_numpy(), windows)),
+                    pa.array((starts - np.repeat(offsets[:-1], windows)).astype(np.int32)), pa.array(key.view(np.int64))],
+                    names=["lead", "stretch", "place", "key"])
 
-    return (cut.repartitionByRange(buckets, "lead")
-            .mapInArrow(compare, "lead long, stretch long, parts array<struct<start:int,end:int>>")
-            .where(F.size("parts") > 0))
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for places in batch.column(2).to_pylist():
+                flags = np.zeros(max(places) + 1, bool)
+                flags[places] = True
+                start, end = runs(flags)
+                parts.append([{"start": s, "end": e} for s, e in zip(start.tolist(), end.tolist())])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parts, PART_LISTS)],
+                                             names=["lead", "stretch", "parts"])
+
+    windows = cut.select("lead", "stretch", "text").mapInArrow(frugal(hashed), "lead long, stretch long, place int, key long")
+    again = stored(windows.groupBy(F.col("lead").alias("_lead"), F.col("key").alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") > 1).select("_lead", "_key"), "common-windows")
+    return (possible_rows(windows, "key", again, "_key")
+            .join(again, (F.col("lead") == F.col("_lead")) & (F.col("key") == F.col("_key")), "left_semi")
+            .groupBy("lead", "stretch").agg(F.collect_list("place").alias("places")).mapInArrow(joined, PARTS))
 
 
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -153,11 +207,14 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     found = stored(_all_stretches(documents, length), "stretches")
     kinds = stored(found.groupBy("lead", "stretch").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "windows")).alias("one")), "stretch-kinds")
-    shared = (kinds.groupBy(F.col("lead").alias("_lead")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-    mixed = stored(kinds.join(shared, F.col("lead") == F.col("_lead"), "left_semi")
-                   .select("lead", "stretch", "one.*"), "mixed-stretches")
+    shared = stored(kinds.groupBy(F.col("lead").alias("_lead")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), "shared-leads")
+    mixed = stored(kinds.join(shared, F.col("lead") == F.col("_lead"))
+                   .select("lead", "stretch", "one.*", (F.col("n") > BUCKET_STRETCHES).alias("common")), "mixed-stretches")
     cut = stored(_cut_stretches(documents, mixed, length), "cut-stretches")
-    parts = _compared(cut, max(1, -(-mixed.count() // BUCKET_STRETCHES)), length)
+    sizes = {r["common"]: r["count"] for r in mixed.groupBy("common").count().collect()}
+    parts = _compared(cut.where(~F.col("common")), max(1, -(-sizes.get(False, 0) // BUCKET_STRETCHES)), length)
+    if sizes.get(True):
+        parts = parts.unionByName(_counted(cut.where("common"), length))
     whole = kinds.where(F.col("copies") > 1).select("lead", "stretch", F.array(F.struct(
         F.lit(0).alias("start"), F.col("one.windows").alias("end"))).alias("parts"))
     repeated = whole.unionByName(parts).select(F.col("lead").alias("_lead"), F.col("stretch").alias("_stretch"), "parts")

@@ -6,11 +6,12 @@ import base64
 import os
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from shoplens.llm import bpe, token_counts
+from shoplens.llm import bpe, repeats, token_counts
 from shoplens.llm.fingerprints import containment, distinct_shingles, fingerprint_documents, merge_sketches, resemblance
 from shoplens.llm.jaccard_join import join_similar
 from shoplens.llm.languages import identify_languages, learn_languages
@@ -75,6 +76,28 @@ def test_repeated_strings_match_brute_force(documents, rows, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_spread_over_buckets(spark, monkeypatch):
+    draw = random.Random(8)
+    invented = lambda size: "".join(draw.choice("abcdefgh ") for _ in range(size))
+    passage = invented(150)
+    texts = [invented(120) + passage + invented(120) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compare = repeats.repeated_windows
+
+    def small_buckets_only(texts, leads, length):
+        assert len(texts) <= 100, "one bucket holds too many stretches"
+        return compare(texts, leads, length)
+
+    monkeypatch.setattr(repeats, "BUCKET_STRETCHES", 20)
+    monkeypatch.setattr(repeats, "repeated_windows", small_buckets_only)
+    got = {r["doc_id"]: r["removed"] for r in remove_repeats(table, 100).collect()}
+    seen = Counter(text[p:p + 100] for text in texts for p in range(len(text) - 99))
+    for i, text in enumerate(texts):
+        again = [p for p in range(len(text) - 99) if seen[text[p:p + 100]] > 1]
+        assert again == list(range(again[0], again[-1] + 1))
+        assert [(r["start"], r["end"]) for r in got[i]] == [(again[0], again[-1] + 100)]
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (1, 50)])
 def test_similar_documents_match_brute_force(documents, rows, words, percent):
     sets = {}
