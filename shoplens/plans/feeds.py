@@ -17,9 +17,13 @@ def generate_orders(spark: SparkSession, tables_dir: str, n: int | None = None,
                                     customers.count() if n is None else n, seed)
 
 
-def order_feed_stream(spark: SparkSession, tables_dir: str, n: int = 10, rows_per_batch: int = 1,
+def order_feed_stream(spark: SparkSession, tables_dir: str, n: int | None = None, rows_per_batch: int = 1,
                       seed: int = 0) -> DataFrame:
-    """Append n generated orders as comma-ended JSON lines, a few per micro-batch; return the lines."""
+    """Append n generated orders, by default as many as there are customers, as comma-ended JSON lines; return the lines.
+
+    Each micro-batch appends ``rows_per_batch`` orders and takes about a second.
+    """
     base = new_work_dir(spark, "order-feed")
-    return run_order_feed(spark, read_table(spark, tables_dir, "customers"), read_table(spark, tables_dir, "products"),
-                          f"{base}/lines", f"{base}/checkpoint", n, rows_per_batch, seed)
+    customers = read_table(spark, tables_dir, "customers")
+    return run_order_feed(spark, customers, read_table(spark, tables_dir, "products"), f"{base}/lines", f"{base}/checkpoint",
+                          customers.count() if n is None else n, rows_per_batch, seed)

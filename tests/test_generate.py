@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from shoplens.operators import generate
+from shoplens.plans.feeds import order_feed_stream
 from shoplens.sources.json_lines import json_line
 from shoplens.sources.tables import read_table
 from shoplens.streaming.order_feed import feed_lines_written, run_order_feed
@@ -63,6 +64,13 @@ def test_feed_stream_equals_batch_after_restarts(spark, data_dir, tmp_path):
     assert sorted(r.line for r in got) == sorted(r[0] for r in batch.select(json_line(batch)).collect())
 
 
+def test_order_feed_grows_with_the_customers(spark, data_dir):
+    tables_dir = tables(data_dir, "sf0.001")
+    lines = order_feed_stream(spark, tables_dir, rows_per_batch=100)
+    n = read_table(spark, tables_dir, "customers").count()
+    assert sorted(r.order_id for r in lines.collect()) == list(range(1, n + 1))
+
+
 def test_customer_and_product_feeds_equal_their_batch(spark, tmp_path):
     from shoplens.streaming.order_feed import start_feed
     for kind, batch in (("customers", generate.generate_customers(spark, 25, seed=9)),
