@@ -13,6 +13,7 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.repeats import remove_repeats
 from shoplens.llm.secrets import find_secrets, learn_formats
 from shoplens.llm.sharding import shard_documents
+from shoplens.llm.token_files import read_token_files, token_positions, tokenizer_file, write_token_files
 from shoplens.sources.tables import read_table
 
 
@@ -76,3 +77,9 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine similarity of 0.9 or more; the first of a group is kept."""
     grouped = near_duplicates(read_table(spark, tables_dir, "embeddings"), 0.9)
     return grouped.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's token ids stand in the binary files written from all of them, with a checksum."""
+    folder = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer or tokenizer_file())
+    return token_positions(read_token_files(spark, folder))
