@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.literals import long_array
 from shoplens.llm.bpe import round_trip_documents, vocabulary_file
 from shoplens.llm.embeddings import near_duplicates
 from shoplens.llm.jaccard_join import join_similar
@@ -13,7 +16,9 @@ from shoplens.llm.mixing import mix_sources
 from shoplens.llm.repeats import remove_repeats
 from shoplens.llm.secrets import find_secrets, learn_formats
 from shoplens.llm.sharding import shard_documents
+from shoplens.llm.storage import stored
 from shoplens.llm.token_files import read_token_files, token_positions, tokenizer_file, write_token_files
+from shoplens.llm.whitening import fit_whitening, usable, whiten
 from shoplens.sources.tables import read_table
 
 
@@ -83,3 +88,34 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
     """Where each document's token ids stand in the binary files written from all of them, with a checksum."""
     folder = write_token_files(read_table(spark, tables_dir, "documents"), tokenizer or tokenizer_file())
     return token_positions(read_token_files(spark, folder))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight directions of largest variance, and how far it lies from the mean.
+
+    Entries are rounded down to steps of 1/1024 and moved by 100,000 into whole
+    numbers.  Embeddings of different lengths have directions of their own.
+    ``deviation`` is null where it does not fit 64 bits.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")).cast("long") + 100_000)
+    vectors = stored(read_table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+                     .select("vec_id", steps.alias("embedding")), "whole-number-vectors")
+    parts = [_whitened(vectors.where(F.size("embedding") == row.size)) for row in
+             vectors.select(F.size("embedding").alias("size")).distinct().collect()]
+    empty = spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                      "explained double, identity_error double")
+    return reduce(DataFrame.unionByName, parts, empty)
+
+
+def _whitened(vectors: DataFrame) -> DataFrame:
+    """The rows of :func:`whitened_vectors` for vectors of one length."""
+    fitted = fit_whitening(vectors)
+    sums = [r.total for r in vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col").alias("total"))
+            .orderBy("pos").collect()]
+    away = F.zip_with("embedding", long_array(sums), lambda x, total: F.try_subtract(F.try_multiply(F.lit(fitted.count), x), total))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = whiten(vectors.withColumn("deviation", deviation), fitted).select("vec_id", "deviation", F.posexplode("whitened"))
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]).cast("array<double>")
+    return rows.select("vec_id", (F.col("pos") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
+                       F.col("col").alias("whitened"), F.get(shares, F.col("pos")).alias("explained"),
+                       F.lit(fitted.identity_error).alias("identity_error"))
