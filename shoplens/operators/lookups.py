@@ -22,16 +22,22 @@ MAX_MAP_ENTRIES = 10_000
 """Largest lookup decoded through a literal map; bigger ones are joined."""
 
 
-def lookup_table(dim: DataFrame, key: str, label: str) -> DataFrame:
+def lookup_table(dim: DataFrame, key: str, label: str, order_by: str | None = None) -> DataFrame:
     """One row per non-null id with its label; conflicting labels raise at run time.
 
     Identical repeated rows collapse.  Null and empty labels are labels like
     any other, so an id stored once with ``''`` and once with null conflicts.
+    With ``order_by`` only the rows with an id's greatest value in that column
+    count, so that the last of several labels wins; null is less than any value.
     """
-    grouped = (dim.where(F.col(key).isNotNull())
-               .groupBy(key)
-               .agg(F.count_distinct(F.struct(F.col(label))).alias("_labels"),
-                    F.min(label).alias("_label")))
+    found = [F.count_distinct(F.struct(F.col(label))).alias("_labels"), F.min(label).alias("_label")]
+    rows = dim.where(F.col(key).isNotNull())
+    if order_by is None:
+        grouped = rows.groupBy(key).agg(*found)
+    else:
+        # Ordered by a struct, so that a null in the column is a lowest value and not skipped.
+        last = F.max_by(F.struct("_labels", "_label"), F.struct(order_by)).alias("_last")
+        grouped = rows.groupBy(key, order_by).agg(*found).groupBy(key).agg(last).select(key, "_last.*")
     conflict = F.raise_error(F.concat(F.lit(f"lookup id {key}="), F.col(key).cast("string"),
                                       F.lit(" has more than one label")))
     return grouped.select(

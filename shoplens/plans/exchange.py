@@ -18,15 +18,21 @@ from shoplens.sources.tables import read_table
 LOOKUP_KINDS = ("gender", "size", "order_status")
 
 
-def _write_ingest(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str | None) -> DataFrame:
-    """Parse one kind of feed line, write typed rows and quarantine in one pass."""
-    out = out_dir or new_work_dir(spark, f"ingest-{kind}")
+def stage_lines(lines: DataFrame, kind: str, out: str) -> DataFrame:
+    """Parse one kind of feed line once and write it under ``out``; returns the typed records with their arrival.
+
+    One pass writes both outcomes: ``valid=true`` holds typed records,
+    ``valid=false`` the quarantine (see :func:`quarantine_of`).
+    """
     parsed = feed.parse_lines(lines, kind).where(~F.col("blank"))
-    # One pass writes both outcomes: valid=true holds typed rows, valid=false the quarantine.
-    outcome = parsed.select("record", "source_file", "line_no", "value", "valid")
+    outcome = parsed.select("record", "source_file", "line_no", "arrived_at", "value", "valid")
     outcome.write.partitionBy("valid").mode("errorifexists").parquet(f"{out}/parsed")
-    typed = spark.read.schema(outcome.schema).parquet(f"{out}/parsed").where("valid")
-    return typed.select(*feed.record_columns(kind), "source_file", "line_no")
+    typed = lines.sparkSession.read.schema(outcome.schema).parquet(f"{out}/parsed").where("valid")
+    return typed.select(*feed.record_columns(kind), "source_file", "line_no", "arrived_at")
+
+
+def _write_ingest(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str | None) -> DataFrame:
+    return stage_lines(lines, kind, out_dir or new_work_dir(spark, f"ingest-{kind}")).drop("arrived_at")
 
 
 def quarantine_of(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -65,6 +71,11 @@ def latest_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_trends.latest_product_names(read_table(spark, tables_dir, "feed_lines"))
 
 
+def feed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which unusually many or few lines of a kind landed."""
+    return feed_trends.feed_anomalies(read_table(spark, tables_dir, "feed_lines"))
+
+
 def export_json_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append customers, products and orders to one folder each as comma-ended JSON lines."""
     out = out_dir or new_work_dir(spark, "export")
@@ -87,17 +98,13 @@ def _as_kind_rows(df: DataFrame, kind: str) -> DataFrame:
 
 
 def overwrite_lookup_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace each lookup folder's content with the current lookup table.
-
-    A replace adds a new version of the folder, so running it twice leaves
-    the same current content, not twice the lines.
-    """
+    """Replace each lookup folder's content with the current lookup table; a second run leaves the same lines."""
     out = out_dir or new_work_dir(spark, "lookups")
     result = None
     for kind, df in _lookup_frames(spark, tables_dir).items():
         root = f"{out}/{schemas.LOOKUPS[kind][0]}"
         json_lines.overwrite_json_lines(df, root)
-        back = _as_kind_rows(json_lines.read_current_json_lines(spark, root, schemas.LOOKUPS[kind][3]), kind)
+        back = _as_kind_rows(json_lines.read_dimension(spark, root, kind), kind)
         result = back if result is None else result.unionByName(back)
     return result
 

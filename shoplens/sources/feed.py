@@ -125,37 +125,32 @@ def record_columns(kind: str, record: str = "record") -> list[Column]:
     return cols
 
 
-def parse_value(value: Column, schema: StructType,
-                optional_arrays: tuple[str, ...] = ()) -> tuple[Column, Column, Column]:
-    """(blank, valid, record) columns for a text column holding one JSON record per row."""
-    v = F.from_json(_json_text(value), VariantType(), STRICT_JSON)
-    blank = is_blank(value)
-    valid = F.coalesce(~blank & v.isNotNull() & _conforms(v, schema, "$", optional_arrays), F.lit(False))
-    record = F.when(valid, _typed(value, schema))
-    return blank, valid, record
+def classify(rows: DataFrame, schema: StructType, optional_arrays: tuple[str, ...] = ()) -> DataFrame:
+    """``rows`` plus what their text column ``value`` holds: ``blank``, ``valid`` and the typed ``record``.
 
-
-def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
-    """Classify feed rows of one kind.
-
-    Returns the input columns plus ``blank`` (bool), ``valid`` (bool) and
-    ``record`` (the typed struct, null unless valid).  Rows of other kinds
-    are filtered out first, on the scan.
+    The text is parsed once into a column that every check shares, and once
+    more into the record, which is null unless valid.
     """
-    schema = KIND_SCHEMAS[kind]
-    optional = OPTIONAL_EMPTY_ARRAYS.get(kind, ())
-    rows = lines.where(F.col("source_file").startswith(landing_prefix(kind)))
     parsed = rows.withColumn("_v", F.from_json(_json_text(F.col("value")), VariantType(), STRICT_JSON))
     blank = is_blank(F.col("value"))
-    valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, "$", optional)
-    # The variant is parsed once into a column and shared by every check.
+    valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, "$", optional_arrays)
     return (parsed.withColumn("blank", blank)
             .withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumn("record", F.when(F.col("valid"), _typed(F.col("value"), schema)))
-            .withColumn("kind", F.lit(kind))
             .drop("_v"))
 
 
+def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
+    """Classify feed rows of one kind.
+
+    Returns the input columns plus ``blank`` (bool), ``valid`` (bool),
+    ``record`` (the typed struct, null unless valid) and ``kind``.  Rows of
+    other kinds are filtered out first, on the scan.
+    """
+    rows = lines.where(F.col("source_file").startswith(landing_prefix(kind)))
+    return classify(rows, KIND_SCHEMAS[kind], OPTIONAL_EMPTY_ARRAYS.get(kind, ())).withColumn("kind", F.lit(kind))
+
+
 def validity_by_kind(lines: DataFrame) -> DataFrame:
     """Every feed row plus ``kind``, ``blank`` and ``valid`` under its own kind's rules.
 

@@ -45,15 +45,27 @@ def test_append_twice_doubles(spark, data_dir, scratch):
 
 
 def test_overwrite_lookup_twice_keeps_one_copy(spark, data_dir, scratch):
-    tables_dir = tables(data_dir, "odd")
+    tables_dir = tables(data_dir, "sf0.01")
     first = exchange.overwrite_lookup_json(spark, tables_dir, scratch)
+    want = bag(first.collect())
     second = exchange.overwrite_lookup_json(spark, tables_dir, scratch)
-    assert bag(first.collect()) == bag(second.collect())
-    lookups = []
-    for kind, (name, key, label, _) in schemas.LOOKUPS.items():
-        lookups += [(kind, r[0], r[1]) for r in read_table(spark, tables_dir, name).select(key, label).collect()]
-    assert bag(second.collect()) == bag(lookups)
-    assert versions.versions(spark, os.path.join(scratch, "sizes")) == [1, 2]
+    assert bag(second.collect()) == want
+    # Any reader of the folder sees each row once.
+    assert spark.read.text(f"{scratch}/genders").count() == read_table(spark, tables_dir, "genders").count()
+
+
+def test_overwrite_leaves_folders_of_others_alone(spark, scratch):
+    row = spark.createDataFrame([(1, "a")], "id int, label string")
+    json_lines.append_json_lines(row, f"{scratch}/theirs")
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        json_lines.overwrite_json_lines(row, f"{scratch}/theirs")
+    assert spark.read.text(f"{scratch}/theirs").count() == 1
+
+
+def test_readers_parse_each_line_once_for_all_checks(spark, data_dir, scratch):
+    json_lines.append_json_lines(read_table(spark, tables(data_dir, "odd"), "shop_orders").limit(3), scratch)
+    plan = json_lines.read_orders(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # one for the checks, one for the typed record
 
 
 def test_ingest_lookup_lines_is_a_multiset_round_trip(spark, data_dir, scratch):

@@ -215,3 +215,14 @@ def test_top_color_without_colours_gives_no_rows(spark, shop):
     no_colour = spark.createDataFrame([((1, 1, None), "Shirt", None, None, 1000.0, 1, 1)], schemas.PRODUCT)
     assert inventory.top_color(no_colour).count() == 0
     assert [tuple(r) for r in inventory.color_counts(no_colour).collect()] == [(None, 1)]
+
+
+def test_the_last_label_wins_where_an_order_is_given(spark):
+    rows = [(1, "old", 1), (1, "new", 5), (1, "new", 5), (2, "only", None), (2, None, 3), (None, "x", 1)]
+    dim = spark.createDataFrame(rows, "id int, label string, stored_at int")
+    assert {tuple(r) for r in lookups.lookup_table(dim, "id", "label", "stored_at").collect()} == {(1, "new"), (2, None)}
+    with pytest.raises(Exception, match="more than one label"):
+        lookups.lookup_table(dim, "id", "label").collect()
+    tied = dim.union(spark.createDataFrame([(1, "newer", 5)], dim.schema))
+    with pytest.raises(Exception, match="more than one label"):
+        lookups.lookup_table(tied, "id", "label", "stored_at").collect()
