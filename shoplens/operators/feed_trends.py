@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import money
+from shoplens.operators.timelines import ARRIVAL
+from shoplens.session import checkpoint_root
 from shoplens.sources import feed
 
 
@@ -40,15 +42,11 @@ def order_value_by_week(lines: DataFrame) -> DataFrame:
                       F.col("customers").cast("bigint"), "order_value")
 
 
-_ARRIVAL = ("arrived_at", "source_file", "line_no")
-"""The order in which lines arrived."""
-
-
 def latest_product_names(lines: DataFrame) -> DataFrame:
     """One row per product id: the name in its last valid line, even if that name is null or empty."""
     parsed = feed.parse_lines(lines, "products").where("valid")
     names = parsed.select(F.col("record.product.product_id").alias("product_id"),
-                          F.struct("record.product_name").alias("named"), F.struct(*_ARRIVAL).alias("arrival"))
+                          F.struct("record.product_name").alias("named"), F.struct(*ARRIVAL).alias("arrival"))
     last = names.groupBy("product_id").agg(F.max_by("named", "arrival").alias("last"))
     return last.select("product_id", F.col("last.product_name").alias("product_name"))
 
@@ -62,7 +60,7 @@ def weekly_cohort_retention(lines: DataFrame) -> DataFrame:
     """
     parsed = feed.parse_lines(lines, "orders").where("valid")
     first = (parsed.groupBy(F.col("record.order_id").alias("order_id"))
-             .agg(F.min(F.struct(*_ARRIVAL, F.col("record.customer.customer_id").alias("customer_id"))).alias("first")))
+             .agg(F.min(F.struct(*ARRIVAL, F.col("record.customer.customer_id").alias("customer_id"))).alias("first")))
     utc_week = F.to_date(F.date_trunc("week", F.to_utc_timestamp("first.arrived_at", F.current_timezone())))
     weeks = (first.groupBy(F.col("first.customer_id").alias("customer_id"))
              .agg(F.collect_set(utc_week).alias("weeks")))
@@ -73,3 +71,29 @@ def weekly_cohort_retention(lines: DataFrame) -> DataFrame:
     size = F.max(F.when(F.col("weeks_later") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
     return active.select("cohort_week", "weeks_later", size.alias("customers"), "active_customers",
                          (F.col("active_customers") * 100.0 / size).cast("double").alias("retention_rate"))
+
+
+UNUSUAL = 3
+"""An hour is unusual beyond this many times its usual spread."""
+NORMAL_SPREAD = 1.4826
+"""Turns a median absolute difference into a standard deviation, for normally spread values."""
+
+
+def feed_anomalies(lines: DataFrame) -> DataFrame:
+    """Hours in which far more or fewer lines of a kind landed than usual at that UTC hour of the day.
+
+    One row per kind and hour of the feed's whole span, silent hours included.
+    The usual number and its spread are medians, which a few odd days don't move.
+    """
+    checkpoint_root(lines.sparkSession)
+    seen = (lines.groupBy(feed.feed_kind(F.col("source_file")).alias("kind"), F.floor(F.unix_seconds("arrived_at") / 3600).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("lines")).checkpoint())
+    first, last = seen.agg(F.min("hour"), F.max("hour")).first()
+    hours = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+    every = seen.select("kind").distinct().select("kind", F.explode(hours).alias("hour"))
+    counted = every.join(seen, ["kind", "hour"], "left").withColumn("lines", F.coalesce("lines", F.lit(0).cast("long")))
+    same_hour = Window.partitionBy("kind", F.pmod("hour", F.lit(24)))
+    usual = counted.withColumn("expected", F.median("lines").over(same_hour)).withColumn("_off", F.abs(F.col("lines") - F.col("expected")))
+    spread = usual.withColumn("spread", F.greatest(NORMAL_SPREAD * F.median("_off").over(same_hour), F.lit(1.0)))
+    return spread.select("kind", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "lines", "expected", "spread",
+                         (F.col("_off") > UNUSUAL * F.col("spread")).alias("anomaly"))
