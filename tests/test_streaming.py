@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import shutil
+from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from brute import classify
 from conftest import bag, tables
 from shoplens.functions import money
 from shoplens.sources import feed
@@ -124,3 +127,53 @@ def test_arrivals_with_a_wide_watermark_drop_nothing(spark, landed, tmp_path):
         assert query.exception() is None
     got = feed_jobs.arrivals_by_window_result(spark, out)
     assert got.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+@pytest.fixture(scope="module")
+def in_order(spark, data_dir, tmp_path_factory):
+    """The sf0.1 feed in four folders that land in the order of arrival, and its valid records by kind."""
+    root = str(tmp_path_factory.mktemp("weeks"))
+    lines = read_table(spark, tables(data_dir, "sf0.1"), "feed_lines")
+    first, last = lines.selectExpr("min(unix_micros(arrived_at))", "max(unix_micros(arrived_at))").first()
+    part = F.least(F.floor((F.unix_micros("arrived_at") - first) / (last - first) * 4), F.lit(3))
+    for i, name in enumerate(("part-3", "part-1", "part-0", "part-2")):
+        lines.where(part == i).coalesce(1).write.parquet(f"{root}/{name}")
+    records = defaultdict(list)
+    for r in sorted(lines.collect(), key=lambda r: (r.arrived_at, r.source_file, r.line_no)):
+        kind = r.source_file.split("/")[1]
+        state, obj = classify(r.value or "", kind)
+        if state == "valid":
+            records[kind].append((r.arrived_at, r.source_file, r.line_no, obj))
+    return root, records, max(r.arrived_at for r in lines.select("arrived_at").collect())
+
+
+def test_orders_meet_recent_changes_of_their_customer(spark, in_order, tmp_path):
+    landing, records, _ = in_order
+    changes = defaultdict(list)
+    for at, file, line, obj in records["customers"]:
+        changes[obj["customer_id"]].append((at, file, line, obj["address"]))
+    want = [(order["order_id"], file, line, at, order["customer"]["customer_id"], f, n, t, order["customer"]["address"], address,
+             order["customer"]["address"] != address)
+            for at, file, line, order in records["orders"] for t, f, n, address in changes[order["customer"]["customer_id"]]
+            if timedelta(0) <= at - t <= timedelta(days=7)]
+    out = run(spark, feed_jobs.start_orders_with_customers, landing, tmp_path)
+    assert want and bag(feed_jobs.orders_with_customers(spark, out).collect()) == bag(want)
+
+
+@pytest.mark.parametrize("days", [7, 2.5])
+def test_stuck_orders(spark, in_order, tmp_path, days):
+    landing, records, end = in_order
+    stretches = defaultdict(list)
+    for at, _, _, order in records["orders"]:
+        statuses = [i["order_status_id"] for i in order["order_items"]]
+        known = stretches[order["order_id"]]
+        if not known or known[-1][1] != statuses:
+            known.append((at, statuses, order["customer"]["customer_id"]))
+    want = []
+    for order_id, known in stretches.items():
+        for (at, statuses, customer), until in zip(known, [k[0] for k in known[1:]] + [end]):
+            if until - at >= timedelta(days=days) and any(s in (1, 2, 3) for s in statuses):
+                want.append((order_id, at, customer, statuses))
+    start = lambda *args, **options: feed_jobs.start_stuck_orders(*args, days=days, **options)
+    out = run(spark, start, landing, tmp_path)
+    assert want and bag(feed_jobs.stuck_orders(spark, out).select("order_id", "since", "customer_id", "order_status_ids").collect()) == bag(want)
