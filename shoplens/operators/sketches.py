@@ -4,26 +4,21 @@
   at 1% relative standard deviation.
 * Order-value quantiles use Spark's Greenwald-Khanna based
   ``percentile_approx`` with accuracy 10000 (rank error at most 1/10000).
-* Frequent products use a Misra-Gries summary per partition with ``K``
-  counters.  The summaries are mergeable: adding them up undercounts any
-  product by at most N / (K + 1) in total, so with K = 2000 an estimate lies
-  within 0.0005 N below the true count and never above it.
+* Frequent products are first found by Spark's ``approx_top_k`` sketch; only
+  these few candidates are then counted exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from shoplens.functions import money
+from shoplens.functions.literals import long_array
 
 QUANTILES = (0.5, 0.9, 0.99)
-MISRA_GRIES_COUNTERS = 2000
 
 
 def approx_distinct_customers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -43,56 +38,18 @@ def approx_order_total_quantiles(orders: DataFrame, quantiles=QUANTILES,
         F.col("p").cast("double"), F.col("value").cast("double"))
 
 
-_SUMMARY = StructType([StructField("product_id", LongType()), StructField("counter", LongType()),
-                       StructField("items", LongType())])
+def approx_top_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products with at least ``share`` of all items, with their number of items.
 
-
-def misra_gries(ids: DataFrame, column: str, counters: int = MISRA_GRIES_COUNTERS) -> DataFrame:
-    """Per-partition Misra-Gries summaries of ``column``: (product_id, counter, items).
-
-    Each partition emits at most ``counters`` rows plus one row with a null
-    id carrying its number of items.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > counters:
-                # Merge step: subtract the (counters+1)-th largest count and keep what stays positive.
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        out = pd.DataFrame({"product_id": counts.index.astype("int64"),
-                            "counter": counts.values.astype("int64"),
-                            "items": pd.Series([0] * len(counts), dtype="int64")})
-        total = pd.DataFrame({"product_id": pd.array([None], dtype="Int64"),
-                              "counter": [0], "items": [seen]})
-        yield pd.concat([out.astype({"product_id": "Int64"}), total], ignore_index=True)
-
-    return ids.select(column).mapInPandas(summarise, _SUMMARY)
-
-
-def approx_top_products(orders: DataFrame, share: float = 0.01,
-                        counters: int = MISRA_GRIES_COUNTERS) -> DataFrame:
-    """Products with at least ``share`` of all items, with an estimate of their item count.
-
-    Estimates are at most N/(K+1) below the true count of N items, and K is at
-    least 2/share.  Reported when the estimate reaches (share - 1/(K+1)) N, so
-    every product at or above the share is kept.
+    At most 1 / share products reach the share.  The sketch tracks so many ids
+    that all of them are among its 2 / share first ones, whose ids fit a filter.
     """
-    counters = max(counters, math.ceil(2 / share))
-    items = orders.select(F.explode(F.col("order_items.product_specs.product.product_id"))
-                          .alias("product_id"))
-    summaries = misra_gries(items, "product_id", counters)
-    totals = summaries.groupBy("product_id").agg(F.sum("counter").alias("est"),
-                                                 F.sum("items").alias("items"))
-    n_items = totals.where(F.col("product_id").isNull()).select(F.sum("items")).scalar()
-    slack = 1.0 / (counters + 1)
-    return (totals.where(F.col("product_id").isNotNull()
-                         & (F.col("est") >= F.lit(share - slack) * n_items))
-            .select("product_id", F.col("est").cast(DoubleType()).alias("approx_items")))
+    items = orders.select(F.explode("order_items.product_specs.product.product_id").alias("product_id"))
+    candidates = math.ceil(2 / share)
+    total, top = items.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(product_id, {candidates}, {50 * candidates})")).first()
+    likely = items.where(F.array_contains(long_array([t.item for t in top or [] if t.item is not None]), F.col("product_id")))
+    return (likely.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("approx_items"))
+            .where(F.col("approx_items") >= share * total * (1 - 1e-12)))
 
 
 APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = """

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import money
-from shoplens.operators import merge
+from shoplens.operators import daily_figures, merge
+from shoplens.plans.exchange import stage_lines
 from shoplens.session import new_work_dir
-from shoplens.sources import feed, versions
+from shoplens.sources import versions
 from shoplens.sources.tables import read_table
 
 _KINDS = {
@@ -42,44 +43,37 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current)
 
 
-def seed_table(stored: DataFrame, root: str) -> str:
-    """Start a versioned table from existing rows (none of them from the feed)."""
-    return write_version(stored.withColumn("from_feed", F.lit(False)), root)
+def merge_records(stored: DataFrame, table: str, root: str, records: DataFrame) -> DataFrame:
+    """Commit ``stored`` with the latest of the landed ``records`` per key as the next version at ``root``, read back."""
+    _, key_fn, cols = _KINDS[table]
+    winners = merge.latest_per_key(records, key_fn(records), cols)
+    write_version(merge.upsert(stored, winners, key_fn, cols), root)
+    return read_current(stored.sparkSession, root)
 
 
-def merge_feed(spark: SparkSession, table: str, root: str, lines: DataFrame) -> DataFrame:
+def merge_feed(spark: SparkSession, table: str, root: str, lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Merge the valid feed lines of ``table``'s kind into the versioned table at ``root``.
 
-    The feed is parsed once and staged under ``<root>_feed/<run>``: the
-    ``valid=false`` part is this run's quarantine, the ``valid=true`` part
-    feeds the merge.  Returns the new current version, read back.
+    The feed is parsed once and staged under ``<root>_feed/<run>``, where the
+    invalid lines stay as this run's quarantine.  ``stored`` holds the rows to
+    start from while the table has no version yet.  Returns the new current
+    version, read back.
     """
-    kind, key_fn, cols = _KINDS[table]
-    staging = f"{root.rstrip('/')}_feed/run-{uuid.uuid4().hex[:12]}"
-    parsed = feed.parse_lines(lines, kind).where(~F.col("blank"))
-    outcome = parsed.select("record", "source_file", "line_no", "arrived_at", "value", "valid")
-    outcome.write.partitionBy("valid").mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(outcome.schema).parquet(staging)
-    valid = staged.where(F.col("valid").cast("boolean")).select(
-        *feed.record_columns(kind), "source_file", "line_no", "arrived_at")
-    winners = merge.latest_per_key(valid, key_fn(valid), cols)
-    merged = merge.upsert(read_current(spark, root), winners, key_fn, cols)
-    write_version(merged, root)
-    return read_current(spark, root)
+    records = stage_lines(lines, _KINDS[table][0], f"{root.rstrip('/')}_feed/run-{uuid.uuid4().hex[:12]}")
+    started = stored is None or versions.versions(spark, root)
+    return merge_records(read_current(spark, root) if started else stored, table, root, records)
 
 
 def quarantine_of_merges(spark: SparkSession, root: str) -> DataFrame:
     """Every quarantined feed line of every merge into the table at ``root``."""
     return (spark.read.option("basePath", f"{root.rstrip('/')}_feed")
-            .parquet(f"{root.rstrip('/')}_feed/*/valid=false")
+            .parquet(f"{root.rstrip('/')}_feed/*/parsed/valid=false")
             .select("source_file", "line_no", "value"))
 
 
 def _merged_table(spark: SparkSession, tables_dir: str, table: str, root: str | None) -> DataFrame:
-    root = root or new_work_dir(spark, f"{table}-table")
-    if not versions.versions(spark, root):
-        seed_table(read_table(spark, tables_dir, table), root)
-    return merge_feed(spark, table, root, read_table(spark, tables_dir, "feed_lines"))
+    return merge_feed(spark, table, root or new_work_dir(spark, f"{table}-table"), read_table(spark, tables_dir, "feed_lines"),
+                      read_table(spark, tables_dir, table))
 
 
 def upsert_customers_from_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -103,3 +97,16 @@ def upsert_orders_from_feed(spark: SparkSession, tables_dir: str, root: str | No
     return merged.select("order_id", F.col("customer.customer_id").alias("customer_id"), "payment_id",
                          money.item_count().alias("item_count"),
                          money.order_value().cast("double").alias("order_total"), "from_feed")
+
+
+def key_figures_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The shop's key figures at the end of each day on which landed orders merge into the stored ones.
+
+    Writes the merged orders, the daily figures and the invalid lines under ``out_dir``.
+    """
+    out = out_dir or new_work_dir(spark, "key-figures")
+    stored = read_table(spark, tables_dir, "shop_orders")
+    records = stage_lines(read_table(spark, tables_dir, "feed_lines"), "orders", f"{out}/lines")
+    merge_records(stored, "shop_orders", f"{out}/shop_orders", records)
+    daily_figures.key_figures_by_day(stored, records).write.parquet(f"{out}/figures")
+    return spark.read.parquet(f"{out}/figures")

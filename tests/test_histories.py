@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brute import classify
 from conftest import bag, tables
 from shoplens.operators import normalise
-from shoplens.plans import exchange, histories
+from shoplens.plans import exchange, histories, merges
 from shoplens.sources.tables import read_table
 
 SCALES = ["sf0.01", "odd"]
@@ -121,3 +121,30 @@ def test_flat_tables_join_to_the_orders_again(spark, data_dir, tmp_path, monkeyp
     for name, key in (("customer_versions", "customer_key"), ("product_versions", "product_key"), ("orders", "order_key")):
         table = spark.read.parquet(str(tmp_path / "flat" / name))
         assert table.select(key).distinct().count() == table.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_key_figures_by_day(spark, data_dir, tmp_path, scale):
+    tables_dir = tables(data_dir, scale)
+    cents = lambda items: sum(round(Decimal(repr(float(p))), 2) * n for p, n in items)
+    held = defaultdict(list)
+    for r in read_table(spark, tables_dir, "shop_orders").collect():
+        held[r.order_id].append((r.customer.customer_id, cents((i.product_specs.price, i.quantity) for i in r.order_items)))
+    lines = landed(spark, tables_dir, "orders")
+    want, day, last = [], lines[0][0].date(), lines[-1][0].date()
+    while day <= last:
+        for at, _, _, order in lines:
+            if at.date() == day:
+                value = cents((i["product_specs"]["price"], i["quantity"]) for i in order["order_items"])
+                held[order["order_id"]] = [(order["customer"]["customer_id"], value)]
+        counts, spend = defaultdict(int), defaultdict(Decimal)
+        for customer, value in (row for rows in held.values() for row in rows):
+            counts[customer] += 1
+            spend[customer] += value
+        again = sum(n > 1 for n in counts.values())
+        want.append((day, sum(counts.values()), len(counts), again, again * 100 / len(counts),
+                     sum(s >= 500000 for s in spend.values()), float(sum(spend.values()))))
+        day += timedelta(days=1)
+    got = merges.key_figures_by_day(spark, tables_dir, str(tmp_path / "out"))
+    assert bag(got.collect()) == bag(want)
+    assert merges.read_current(spark, str(tmp_path / "out" / "shop_orders")).count() == want[-1][1]

@@ -44,21 +44,6 @@ def test_sketches_within_bounds(spark, data_dir, scale):
                    for p, v in top.items())
 
 
-def test_misra_gries_with_few_counters_still_bounded(spark):
-    ids = spark.createDataFrame([(i % 7 if i % 3 else 1,) for i in range(3000)], "product_id long").repartition(3)
-    summaries = sketches.misra_gries(ids, "product_id", counters=3)
-    totals = summaries.groupBy("product_id").agg(F.sum("counter").alias("est"), F.sum("items").alias("n"))
-    rows = {r.product_id: (r.est, r.n) for r in totals.collect()}
-    n = rows.pop(None)[1]
-    assert n == 3000
-    true = {}
-    for i in range(3000):
-        k = i % 7 if i % 3 else 1
-        true[k] = true.get(k, 0) + 1
-    for key, (est, _) in rows.items():
-        assert true[key] - n / 4 <= est <= true[key]
-
-
 def union_find_clusters(rows):
     parent = {}
 
