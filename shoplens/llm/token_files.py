@@ -94,18 +94,18 @@ def encode(texts: pa.Array, known: Pieces) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_block(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of the file format."""
-    distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    ranks = rank[places]
+    counts = np.bincount(ids)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+    ranks = rank[ids]
     lengths = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     lengths[:len(ids)] = (ranks > 0).astype(np.uint8) + (ranks > 0xFF) + (ranks > 0xFFFF)
     control = (lengths.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:len(ids), None]]
-    head = np.array([len(doc_ids), len(order), len(control), len(data)], "<i8")
+    head = np.array([len(doc_ids), len(by_rank), len(control), len(data)], "<i8")
     return b"".join(part.tobytes() for part in (head, doc_ids.astype("<i8"), sizes.astype("<u4"),
-                                                distinct[order].astype("<u4"), control, data))
+                                                by_rank.astype("<u4"), control, data))
 
 
 def unpack_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
