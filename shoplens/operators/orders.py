@@ -47,11 +47,20 @@ def customer_spend(orders: DataFrame) -> DataFrame:
     return _spend(orders).select("customer_id", F.col("spend").cast("double").alias("total_spend"))
 
 
+def customer_totals(orders: DataFrame) -> DataFrame:
+    """(customer_id, order_count, spend) in one pass, for reports that need several figures per customer."""
+    return order_facts(orders).groupBy("customer_id").agg(F.count(F.lit(1)).alias("order_count"), F.sum("value").alias("spend"))
+
+
+def premium_among(customers: DataFrame, threshold: float = 500000) -> DataFrame:
+    """Those of ``customers (customer_id, spend)`` whose exact spend is at least ``threshold``."""
+    bound = F.lit(str(threshold)).cast(money.AMOUNT)
+    return customers.where(F.col("spend") >= bound).select("customer_id", F.col("spend").cast("double").alias("total_spend"))
+
+
 def premium_customers(orders: DataFrame, threshold: float = 500000) -> DataFrame:
     """Customers whose exact total spend is at least ``threshold``."""
-    bound = F.lit(str(threshold)).cast(money.AMOUNT)
-    return (_spend(orders).where(F.col("spend") >= bound)
-            .select("customer_id", F.col("spend").cast("double").alias("total_spend")))
+    return premium_among(_spend(orders), threshold)
 
 
 def orders_per_customer(orders: DataFrame) -> DataFrame:
@@ -61,12 +70,16 @@ def orders_per_customer(orders: DataFrame) -> DataFrame:
 
 
 def retention_rate(orders: DataFrame) -> DataFrame:
-    """(total_customers, repeat_customers, retention_rate) over all time.
+    """(total_customers, repeat_customers, retention_rate) over all time."""
+    return retention_among(orders_per_customer(orders))
+
+
+def retention_among(counts: DataFrame) -> DataFrame:
+    """The retention figures of ``counts (customer_id, order_count)``.
 
     The rate is repeat * 100 / total as a double, null when nobody ordered.
     Both counts come from one pass over the per-customer counts.
     """
-    counts = orders_per_customer(orders)
     agg = counts.agg(F.count(F.lit(1)).alias("total_customers"),
                      F.count(F.when(F.col("order_count") > 1, True)).alias("repeat_customers"))
     return agg.select(

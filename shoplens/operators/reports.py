@@ -25,11 +25,15 @@ def sales_report_lines(orders: DataFrame) -> DataFrame:
 
 def retention_report_lines(orders: DataFrame) -> DataFrame:
     """The three retention lines, numbered 1 to 3."""
-    r = retention_rate(orders)
+    return retention_lines(retention_rate(orders))
+
+
+def retention_lines(retention: DataFrame) -> DataFrame:
+    """The report lines of retention figures that are already known."""
     lines = F.array(
         F.concat(F.lit("Total No Of Customers: "), F.col("total_customers").cast("string")),
         F.concat(F.lit("Total No Of Customers With More Than One Order: "),
                  F.col("repeat_customers").cast("string")),
         F.concat(F.lit("Retention Rate: "), text.jvm_double_or_nan(F.col("retention_rate"))))
-    return r.select(F.posexplode(lines).alias("pos", "line")).select(
+    return retention.select(F.posexplode(lines).alias("pos", "line")).select(
         (F.col("pos") + 1).cast("int").alias("line_no"), "line")
