@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import tables
-from shoplens.operators import purchase_rates, recommend
+from shoplens.operators import communities, purchase_rates, recommend
 from shoplens.plans import insights
 from shoplens.sources.tables import read_table
 
@@ -95,3 +95,32 @@ def test_every_customer_with_a_landed_order_has_a_rate(spark, data_dir):
     found = insights.expected_repeat_orders(spark, tables(data_dir, "sf0.01")).collect()
     assert found and all(r.expected_orders >= 0 and r.repeat_orders >= 0 for r in found)
     assert len({r.customer_id for r in found}) == len(found)
+
+
+def test_communities_are_the_groups_that_customers_buy_from(spark):
+    random = np.random.default_rng(7)
+    # Made-up baskets: 30 groups of eight products, and one basket in twenty mixes two groups.
+    baskets = []
+    for order in range(1500):
+        group = order % 30
+        ids = (group * 8 + random.permutation(8)[:4]).tolist()
+        baskets.append((order, order, [*ids[:3], int(random.integers(240))] if order % 20 == 0 else ids))
+    baskets += [(9000, 1, [777]), (9001, 2, [777, 777])]
+    found = {r.product_id: (r.community_id, r.products) for r in communities.product_communities(shop(spark, baskets)).collect()}
+    assert found == {i: (i // 8 * 8, 8) for i in range(240)} | {777: (777, 1)}
+
+
+def test_labels_match_a_plain_version(spark):
+    random = np.random.default_rng(8)
+    pairs = {tuple(sorted(map(int, random.integers(0, 40, 2)))) for _ in range(90)}
+    links = [(a, b, float((a * b) % 7 + 1)) for x, y in pairs if x != y for a, b in ((x, y), (y, x))]
+    frame = spark.createDataFrame(links, "a long, b long, weight double")
+    sides = frame.selectExpr("a", *[f"pmod(xxhash64(a, {turn}), 2) = 0 AS turn{turn}" for turn in range(5)]).distinct().collect()
+    moves = {r.a: r[1:] for r in sides}
+    labels = {a: a for a in moves}
+    for turn in range(5):
+        votes = defaultdict(lambda: defaultdict(float))
+        for a, b, weight in links:
+            votes[a][labels[b]] += weight
+        labels = {a: min(votes[a], key=lambda l: (-votes[a][l], l)) if moves[a][turn] else label for a, label in labels.items()}
+    assert {r.id: r.label for r in communities.spread_labels(frame, 5).collect()} == labels

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brute import classify
 from conftest import bag, tables
 from shoplens.operators import normalise
-from shoplens.plans import exchange, histories, merges
+from shoplens.plans import analytics, exchange, histories, merges
 from shoplens.sources.tables import read_table
 
 SCALES = ["sf0.01", "odd"]
@@ -148,3 +148,16 @@ def test_key_figures_by_day(spark, data_dir, tmp_path, scale):
     got = merges.key_figures_by_day(spark, tables_dir, str(tmp_path / "out"))
     assert bag(got.collect()) == bag(want)
     assert merges.read_current(spark, str(tmp_path / "out" / "shop_orders")).count() == want[-1][1]
+
+
+def test_restock_needs(spark, data_dir):
+    tables_dir = tables(data_dir, "odd")
+    stock, needed = defaultdict(int), defaultdict(int)
+    for r in read_table(spark, tables_dir, "products").distinct().collect():
+        stock[variant(r.product)] += r.quantity
+    for order in read_table(spark, tables_dir, "shop_orders").distinct().collect():
+        for item in order.order_items:
+            if item.order_status_id in (1, 2):
+                needed[variant(item.product_specs.product)] += item.quantity
+    want = [(*key, units, stock[key], units - stock[key]) for key, units in needed.items() if units > stock[key]]
+    assert bag(analytics.restock_needs(spark, tables_dir).collect()) == bag(want)
