@@ -39,8 +39,22 @@ def _stored(links: DataFrame) -> DataFrame:
     return links.sparkSession.read.schema(links.schema).parquet(path)
 
 
-def _smallest_neighbour(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+BUSY_SHARE = 1_000
+"""An id is busy if it has more than one in so many of all links; there are few such ids at any size."""
+
+
+def _with_least(links: DataFrame, count: int) -> DataFrame:
+    """``links`` (a, b) plus ``_least``: the smallest b of the same a.
+
+    ``count`` is about the number of links.  Only a few thousand ids can have
+    more than a ``BUSY_SHARE``-th of them, so the values of these are
+    broadcast and their links stay where they are; the others are shuffled.
+    """
+    least = links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"), F.count(F.lit(1)).alias("_n"))
+    busy = F.col("_n") > F.lit(max(1, count // BUSY_SHARE))
+    marked = links.join(F.broadcast(least.where(busy)), F.col("a") == F.col("_a"), "left")
+    rest = marked.where(F.col("_a").isNull()).select("a", "b").join(least.where(~busy), F.col("a") == F.col("_a"))
+    return marked.where(F.col("_a").isNotNull()).select("a", "b", "_least").unionByName(rest.select("a", "b", "_least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -48,10 +62,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Rounds of large-star and small-star steps connect every id to ever
     smaller ones until each component is a star around its smallest id.  Each
-    step is a grouped minimum and an ordinary join back, which adaptive
-    execution can split, so no task gathers the neighbours of a busy id.  The
-    number of rounds grows with the logarithm of a chain's length.  Ids
-    without a link to another id are not returned.
+    step is a grouped minimum and a join back that keeps the links of busy ids
+    spread over all tasks.  The number of rounds grows with the logarithm of a
+    chain's length.  Ids without a link to another id are not returned.
     """
     edges = _stored(links.where(F.col("a") != F.col("b"))
                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -63,9 +76,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.where(F.col("b") > F.col("a")).join(_smallest_neighbour(both), F.col("a") == F.col("_a"))
+        large = (_with_least(both, 2 * state[0]).where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
-        small = (large.join(_smallest_neighbour(large), F.col("a") == F.col("_a"))
+        small = (_with_least(large, state[0])
                  .select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())
@@ -74,9 +87,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """(customer_id, cluster_id): the smallest customer id linked to it through shared keys."""
-    edges = contact_edges(customers)
-    first = edges.groupBy(F.col("key").alias("_key")).agg(F.min("customer_id").alias("b"))
-    links = edges.join(first, F.col("key") == F.col("_key")).select(F.col("customer_id").alias("a"), "b")
+    edges = _stored(contact_edges(customers).select(F.col("key").alias("a"), F.col("customer_id").alias("b")))
+    links = _with_least(edges, edges.count()).select(F.col("b").alias("a"), F.col("_least").alias("b"))
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return (ids.join(connected_components(links), F.col("customer_id") == F.col("id"), "left")
             .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
