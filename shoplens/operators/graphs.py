@@ -43,7 +43,7 @@ BUSY_SHARE = 1_000
 """An id is busy if it has more than one in so many of all links; there are few such ids at any size."""
 
 
-def _with_least(links: DataFrame, count: int) -> DataFrame:
+def with_least(links: DataFrame, count: int) -> DataFrame:
     """``links`` (a, b) plus ``_least``: the smallest b of the same a.
 
     ``count`` is about the number of links.  Only a few thousand ids can have
@@ -76,9 +76,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_with_least(both, 2 * state[0]).where(F.col("b") > F.col("a"))
+        large = (with_least(both, 2 * state[0]).where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
-        small = (_with_least(large, state[0])
+        small = (with_least(large, state[0])
                  .select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())
@@ -88,7 +88,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """(customer_id, cluster_id): the smallest customer id linked to it through shared keys."""
     edges = _stored(contact_edges(customers).select(F.col("key").alias("a"), F.col("customer_id").alias("b")))
-    links = _with_least(edges, edges.count()).select(F.col("b").alias("a"), F.col("_least").alias("b"))
+    links = with_least(edges, edges.count()).select(F.col("b").alias("a"), F.col("_least").alias("b"))
     ids = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return (ids.join(connected_components(links), F.col("customer_id") == F.col("id"), "left")
             .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))

@@ -142,7 +142,7 @@ def test_links_of_a_busy_id_stay_spread_over_tasks(spark):
     hub = spark.range(1, 40_001, numPartitions=8).select(F.col("id").alias("a"), F.lit(0).cast("long").alias("b"))
     others = spark.range(50_000, 130_000, 2, numPartitions=8).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     links = hub.select(F.col("b").alias("a"), F.col("a").alias("b")).union(others)
-    joined = graphs._with_least(links, links.count())
+    joined = graphs.with_least(links, links.count())
     sizes = [r.n for r in joined.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert sum(sizes) == links.count() and max(sizes) < 0.3 * sum(sizes)
     found = graphs.connected_components(links)
