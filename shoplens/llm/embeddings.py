@@ -13,6 +13,8 @@ the blocks of a group that already met do not meet again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,14 +48,12 @@ def unit_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """(vec_id, embedding) of vectors that can be compared, as doubles.
 
-    Left out are null, empty and zero vectors, those with a null or
-    non-finite component, and those that do not have the most common length.
+    Left out are null, empty and zero vectors, and those with a null or
+    non-finite component.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    rows = (embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return (embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
             .where(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)))
-    length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    return rows.where(F.size("embedding") == (length["n"] if length else 0))
 
 
 def spread_pivots(drawn: np.ndarray, similar: float) -> np.ndarray:
@@ -134,16 +134,33 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.9, nearest: int = N
     ``n_links`` counts the other vectors with a cosine similarity of at least
     ``cosine`` that the index retrieves; ``component_id`` is the smallest
     vec_id that links reach.  Vectors that ``usable_vectors`` leaves out have
-    no links.  Needs ``vec_id`` (unique, not null) and ``embedding`` (array of
-    numbers); other columns are ignored.
+    no links.  Vectors of different lengths are never linked: each length, of
+    which a table has few, gets an index of its own.  Needs ``vec_id``
+    (unique, not null) and ``embedding`` (array of numbers); other columns are
+    ignored.
     """
-    usable = usable_vectors(embeddings)
-    keyed = stored(usable.withColumn("low", F.xxhash64("embedding")).withColumn("high", F.xxhash64("embedding", F.lit(3))), "vectors")
+    keyed = stored(usable_vectors(embeddings).withColumn("length", F.size("embedding")).withColumn("low", F.xxhash64("embedding"))
+                   .withColumn("high", F.xxhash64("embedding", F.lit(3))), "vectors")
     kinds = stored(keyed.groupBy("low", "high").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vector-kinds")
-    distinct = keyed.join(kinds.select("vec_id", "copies"), "vec_id").select("vec_id", "copies", "embedding")
-    count = kinds.count()
-    if count == 0:
+    distinct = keyed.join(kinds.select("vec_id", "copies"), "vec_id").select("vec_id", "copies", "embedding", "length")
+    sizes = distinct.groupBy("length").count().orderBy("length").collect()
+    if not sizes:
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    found = reduce(DataFrame.unionByName, [
+        _links_of_one_length(distinct.where(F.col("length") == r["length"]).drop("length"), r["count"], cosine, nearest, shared)
+        for r in sizes])
+    links = found.groupBy(F.col("vec_id").alias("_linked")).agg(F.sum("links").alias("links"))
+    joined = connected_components(found.select(F.col("vec_id").alias("a"), F.col("head").alias("b")))
+    described = (kinds.join(links, F.col("vec_id") == F.col("_linked"), "left").join(joined, F.col("vec_id") == F.col("id"), "left")
+                 .select("low", "high", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                         F.coalesce("component", "vec_id").alias("component_id")))
+    members = keyed.select(F.col("vec_id").alias("_vec"), "low", "high").join(described, ["low", "high"])
+    return embeddings.select("vec_id").join(members, F.col("vec_id") == F.col("_vec"), "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+
+
+def _links_of_one_length(distinct: DataFrame, count: int, cosine: float, nearest: int, shared: int) -> DataFrame:
+    """(vec_id, links, head) for each block in which one of ``count`` different vectors has links."""
     number = min(MOST_PIVOTS, max(shared, count // ROWS_PER_PIVOT))
     drawn = distinct.orderBy(F.xxhash64("vec_id", F.lit(11)), "vec_id").limit(number).select("embedding").toArrow()
     vectors = drawn.column(0).combine_chunks()
@@ -172,12 +189,4 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.9, nearest: int = N
         linked = links > 0
         return pa.table({"vec_id": ids[linked], "links": links[linked], "head": ids[groups.label[linked]]})
 
-    found = stored(entries.groupBy("pivot", "i", "j").applyInArrow(compare, "vec_id long, links long, head long"), "vector-links")
-    links = found.groupBy(F.col("vec_id").alias("_linked")).agg(F.sum("links").alias("links"))
-    joined = connected_components(found.select(F.col("vec_id").alias("a"), F.col("head").alias("b")))
-    described = (kinds.join(links, F.col("vec_id") == F.col("_linked"), "left").join(joined, F.col("vec_id") == F.col("id"), "left")
-                 .select("low", "high", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                         F.coalesce("component", "vec_id").alias("component_id")))
-    members = keyed.select(F.col("vec_id").alias("_vec"), "low", "high").join(described, ["low", "high"])
-    return embeddings.select("vec_id").join(members, F.col("vec_id") == F.col("_vec"), "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return stored(entries.groupBy("pivot", "i", "j").applyInArrow(compare, "vec_id long, links long, head long"), "vector-links")

@@ -36,3 +36,12 @@ def test_a_crowded_group_of_distinct_near_copies_keeps_its_links(spark):
     got = {r["vec_id"]: r["n_links"] for r in near_duplicates(table).collect()}
     assert all(got[i] <= n for i, n in enumerate(expected.tolist()))
     assert sum(got.values()) >= 0.99 * expected.sum() > 1_000_000
+
+
+def test_vectors_of_every_length_are_linked_among_themselves(spark):
+    draw = np.random.default_rng(9)
+    rows = [(i, draw.normal(size=8).tolist()) for i in range(50)]
+    rows += [(100 + i, [1.0, 2.0, 3.0 + i / 100]) for i in range(4)] + [(200, [5.0]), (201, [5.0]), (202, [-1.0])]
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.99).collect()}
+    assert all(got[i] == (0, i) for i in [*range(50), 202])
+    assert all(got[100 + i] == (3, 100) for i in range(4)) and got[200] == got[201] == (1, 200)
