@@ -6,7 +6,8 @@ automaton is inferred: the strings form a prefix tree over character kinds,
 and states whose continuations agree within a Hoeffding bound are merged.
 Every other long run of credential characters is then scored by how likely
 the automaton is to produce its format, and added where it is about as likely
-as the labelled ones.
+as the labelled ones and mixes letters with digits: letters alone make words
+and names, digits alone make numbers, however likely their format is.
 """
 
 from __future__ import annotations
@@ -129,10 +130,9 @@ class Automaton:
         return total / max(1, len(string))
 
     def accepts(self, text: str) -> bool:
-        """Whether a run of letters and digits looks like a labelled credential."""
-        if not (any(c.isdigit() for c in text) and any(c.isalpha() for c in text)):
-            return False
-        return self.score(format_of(text)) >= self.threshold
+        """Whether the text has letters and digits, in a format about as likely as those of labelled credentials."""
+        likely = self.score(format_of(text)) >= self.threshold
+        return likely and any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
 
 
 def base_spans(text: str, quick: tuple[bool, ...] = (True, True, True)) -> list[tuple[str, int, int]]:
@@ -148,12 +148,12 @@ def base_spans(text: str, quick: tuple[bool, ...] = (True, True, True)) -> list[
 
 
 def find_spans(text: str, automaton: Automaton | None, quick: tuple[bool, ...] = (True,) * 4) -> list[tuple[str, int, int]]:
-    """All spans by start and kind: the pattern matches, and runs of a learned format that touch none of them."""
+    """All spans by start and kind: the pattern matches, and runs of a learned format that lie in none of them."""
     spans = base_spans(text, quick[:3])
     if automaton and quick[3]:
         taken = [(a, b) for _, a, b in spans]
         spans += [("format", m.start(), m.end()) for m in _CANDIDATE.finditer(text)
-                  if automaton.accepts(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken)]
+                  if not any(a <= m.start() and m.end() <= b for a, b in taken) and automaton.accepts(m[0])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
@@ -161,10 +161,11 @@ def _quick_checks(texts: pa.Array) -> list[tuple[bool, ...]]:
     return list(zip(*[pc.fill_null(pc.match_substring_regex(texts, _QUICK[k]), False).to_pylist() for k in KINDS]))
 
 
-def learn_formats(documents: DataFrame, sample: int = SAMPLE) -> Automaton | None:
+def learn_formats(documents: DataFrame, sample: int = SAMPLE, longest: int = 512) -> Automaton | None:
     """The automaton of the credentials that the patterns label; None if there are none.
 
-    At most ``sample`` distinct values are used, chosen by hash.
+    At most ``sample`` distinct values of up to ``longest`` characters are
+    used, chosen by hash, so the prefix tree has a bounded size.
     """
     def values(texts: pa.Array) -> list[pa.Array]:
         found = []
@@ -174,7 +175,7 @@ def learn_formats(documents: DataFrame, sample: int = SAMPLE) -> Automaton | Non
         return [pa.array(found, pa.list_(pa.string()))]
 
     labelled = with_text_columns(documents, "credentials array<string>", values, keep=[]).select(
-        F.explode("credentials").alias("value")).where(F.length("value") <= 512).distinct()
+        F.explode("credentials").alias("value")).where(F.length("value") <= longest).distinct()
     chosen = [r["value"] for r in labelled.orderBy(F.xxhash64("value"), "value").limit(sample).collect()]
     return Automaton([format_of(v) for v in chosen]) if chosen else None
 
