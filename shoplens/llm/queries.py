@@ -26,8 +26,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, repeats counted, and where it first uses them."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.size("positions")).cast("long").alias("taken"),
-                        F.get("positions", F.lit(0)).alias("first_position"))
+                        F.aggregate("uses", F.lit(0).cast("long"), lambda n, use: n + use["words"]).alias("taken"),
+                        F.get("uses", F.lit(0))["at"].alias("first_position"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

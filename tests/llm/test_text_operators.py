@@ -196,16 +196,19 @@ def test_secrets_by_pattern_and_learned_format(spark):
     rows = [(i, f'use token = "{code(40)}" here') for i in range(40)]
     loose = code(30)
     rows += [(100, f"key é {loose} end"), (101, None), (102, ""), (103, "secret: short, passwd=abcdefgh1"),
-             (104, "AKIA" + "Z9" * 8), (105, "a plain sentence with 9807915762804490"), (106, "secret = token: abcdefgh12")]
+             (104, "AKIA" + "Z9" * 8), (105, "a plain sentence with 9807915762804490"), (106, "secret = token: abcdefgh12"),
+             (107, f"{code(40)}-{code(4)}"), (108, "b" + "c" * 30),
+             *[(i, f"token: {code(30)}-{code(6)}") for i in range(200, 240)]]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     automaton = learn_formats(documents)
     found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["secrets"]] for r in find_secrets(documents, automaton).collect()}
     assert [k for k, *_ in found[0]] == ["assign", "hex"]
     assert found[100] == [("format", 6, 36)]
-    assert found[101] == found[102] == found[105] == found[106] == []
+    assert found[101] == found[102] == found[105] == found[106] == found[108] == []
+    assert found[107] == [("hex", 0, 40), ("format", 0, 45)]
     assert found[103] == [("assign", 15, 31)] and found[104] == [("access", 0, 20)]
     masked = {r["doc_id"]: r["text"] for r in mask_secrets(documents, automaton).collect()}
-    assert masked[100] == "key é [SECRET] end" and masked[101] is None and masked[105] == rows[45][1]
+    assert masked[100] == "key é [SECRET] end" and masked[101] is None and masked[107] == "[SECRET]" and masked[105] == rows[45][1]
 
 
 def test_automaton_merges_states_and_scores_formats():
@@ -216,6 +219,14 @@ def test_automaton_merges_states_and_scores_formats():
     assert automaton.accepts("00ff12ab45cd9e0a11b2") and not automaton.accepts("Xx-Yy-Zz-12-Xx-Yy-Zz")
 
 
+def smallest_capacity(sizes: list[int], shards: int) -> int:
+    """The least possible size of the largest of ``shards`` runs of consecutive sizes, by trying all cuts."""
+    best = {0: 0}
+    for _ in range(shards):
+        best = {end: min(max(best[start], sum(sizes[start:end])) for start in best if start <= end) for end in range(len(sizes) + 1)}
+    return best[len(sizes)]
+
+
 def test_shards_are_balanced_and_keep_equal_texts(documents, rows, nothing):
     got = shard_documents(documents, 4).collect()
     assert len(got) == len(rows)
@@ -227,26 +238,56 @@ def test_shards_are_balanced_and_keep_equal_texts(documents, rows, nothing):
     for shard in range(4):
         slots = sorted(r["slot"] for r in got if r["shard"] == shard)
         assert slots == list(range(len(slots)))
+    loads, groups = [0] * 4, {}
+    keys = {r["doc_id"]: r["key"] for r in documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")).collect()}
+    for r in got:
+        loads[r["shard"]] += r["size"]
+        groups[keys[r["doc_id"]]] = groups.get(keys[r["doc_id"]], 0) + r["size"]
+    assert max(loads) == smallest_capacity([groups[k] for k in sorted(groups)], 4)
     assert shard_documents(nothing).count() == 0
 
 
 def test_mix_reaches_its_targets(spark, nothing):
-    rows = [(i, "word " * (i % 9), ["big", "small", None][min(i % 12, 2) if i % 12 < 2 else 0] if i % 50 else None, "", "")
+    rows = [(i, "word\n " * (i % 9), ["big", "small", None][min(i % 12, 2) if i % 12 < 2 else 0] if i % 50 else None, "", "")
             for i in range(1200)]
+    rows = [(i, t, "", source, clash) for i, t, source, _, clash in rows]
     documents = spark.createDataFrame(rows, LAYOUT)
     mixed = mix_sources(documents).collect()
-    taken, target = {}, {}
+    sizes, taken, target = {}, {}, {}
+    for i, text, _, source, _ in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), (1, 2, 3)))
+    capped = set()
+    while True:
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in capped)
+        level = left / sum(w for s, w in weights.items() if s not in capped)
+        above = {s for s in sizes if s not in capped and level * weights[s] > 3 * sizes[s]}
+        if not above:
+            break
+        capped |= above
     for r in mixed:
-        taken[r["source"]] = taken.get(r["source"], 0) + r["size"] * len(r["positions"])
+        words = [u["words"] for u in r["uses"]]
+        taken[r["source"]] = taken.get(r["source"], 0) + sum(words)
         target[r["source"]] = r["target"]
-        assert len(r["positions"]) <= 3 and all(0 <= p <= 1 for p in r["positions"])
-        assert r["target"] <= 3 * r["source_size"] + 1e-6
-    assert all(abs(taken[s] - target[s]) <= 9 for s in taken)
-    assert sum(target.values()) == pytest.approx(sum(r["size"] for r in mixed))
-    assert training_order(documents, mix_sources(documents)).count() == sum(len(r["positions"]) for r in mixed)
+        assert r["size"] == len(rows[r["doc_id"]][1].split()) and r["source_size"] == sizes[r["source"]]
+        assert len(words) <= 3 and all(0 < w <= r["size"] for w in words) and all(0 <= u["at"] <= 1 for u in r["uses"])
+    assert target == pytest.approx({s: 3 * sizes[s] if s in capped else level * weights[s] for s in sizes})
+    assert all(0 <= target[s] - taken[s] < 1.001 for s in taken)
+    ordered = training_order(documents, mix_sources(documents)).collect()
+    given = {}
+    for r in ordered:
+        given[r["source"]] = given.get(r["source"], 0) + len(r["text"].split())
+    assert given == taken
     assert mix_sources(nothing).count() == 0
 
 
+def test_rows_stored_twice_are_not_mixed_in_more_often(spark):
+    rows = [(i, "some words " * (i + 1), "", "ab"[i % 2], "") for i in range(20)]
+    documents = spark.createDataFrame(rows * 2, LAYOUT)
+    words = sum(len(r["text"].split()) for r in training_order(documents, mix_sources(documents)).collect())
+    assert words == pytest.approx(2 * sum(len(r[1].split()) for r in rows), rel=0.15)
+
+
 def test_fingerprints_estimate_likeness_and_merge(documents, rows):
     shingles = lambda t: {tuple(w[i:i + 5]) for w in [(t or "").split()] for i in range(max(1, len(w) - 4)) if w}
     marked = fingerprint_documents(documents).select("doc_id", "sketch")
