@@ -57,14 +57,19 @@ def with_least(links: DataFrame, count: int) -> DataFrame:
     return marked.where(F.col("_a").isNotNull()).select("a", "b", "_least").unionByName(rest.select("a", "b", "_least"))
 
 
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id reaches; ``links`` are pairs (a, b) of longs.
 
     Rounds of large-star and small-star steps connect every id to ever
     smaller ones until each component is a star around its smallest id.  Each
-    step is a grouped minimum and a join back that keeps the links of busy ids
-    spread over all tasks.  The number of rounds grows with the logarithm of a
-    chain's length.  Ids without a link to another id are not returned.
+    step is a grouped minimum and an ordinary join back, so one task streams
+    the links of a busy id, as pairs of numbers.  The number of rounds grows
+    with the logarithm of a chain's length.  Ids without a link to another id
+    are not returned.
     """
     edges = _stored(links.where(F.col("a") != F.col("b"))
                     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -76,9 +81,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (with_least(both, 2 * state[0]).where(F.col("b") > F.col("a"))
+        large = (both.where(F.col("b") > F.col("a")).join(_smallest_neighbour(both), F.col("a") == F.col("_a"))
                  .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")).distinct())
-        small = (with_least(large, state[0])
+        small = (large.join(_smallest_neighbour(large), F.col("a") == F.col("_a"))
                  .select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())
