@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import labels
 from shoplens.operators import lookups
+from shoplens.operators.wide_joins import split_rows
 
 CUSTOMER_FIELDS = ("customer_id", "name", "email", "contact_no", "address", "age", "gender_id")
 AGE_RANGE = (18, 80)
@@ -175,8 +176,9 @@ def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -
 
     Only the exceptions meet the wide rows: order ids that repeat and
     snapshot ids missing from customers.  Both are found on id columns alone
-    and are few in sound data, so the joins can be broadcast.  The item rules
-    are folds over the item arrays and need no shuffle.
+    and are few in sound data; rows that cannot be among them are set apart
+    before the joins and stay where they are.  The item rules are folds over
+    the item arrays and need no shuffle.
     """
     low, high = ORDERABLE_SIZES
     items = F.coalesce(F.col("order_items"), F.array())
@@ -200,8 +202,11 @@ def check_orders(orders: DataFrame, customers: DataFrame, statuses: DataFrame) -
                 .where(F.col("_rows") > 1).select("_repeated"))
     unknown = (orders.select(customer_id.alias("_unknown")).distinct()
                .join(customers.select(F.col("customer_id").alias("_unknown")).distinct(), "_unknown", "left_anti"))
-    flagged = (rows.join(repeated, F.col("order_id") == F.col("_repeated"), "left")
-               .join(unknown, customer_id == F.col("_unknown"), "left"))
+    again, once = split_rows(rows, "order_id", repeated, "_repeated")
+    strangers, sound = split_rows(once, "customer.customer_id", unknown, "_unknown")
+    flagged = (again.unionByName(strangers).join(repeated, F.col("order_id") == F.col("_repeated"), "left")
+               .join(unknown, customer_id == F.col("_unknown"), "left")
+               .unionByName(sound, allowMissingColumns=True))
     reasons = _reasons(
         ("no_items", F.size(items) == 0),
         ("duplicate_order_id", F.col("_repeated").isNotNull()),

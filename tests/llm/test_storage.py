@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shoplens.llm.storage import split_rows
+from shoplens.operators.wide_joins import split_rows
 
 
 def test_rows_that_cannot_match_are_set_apart(spark):
