@@ -129,13 +129,15 @@ def classify(rows: DataFrame, schema: StructType, optional_arrays: tuple[str, ..
     """``rows`` plus what their text column ``value`` holds: ``blank``, ``valid`` and the typed ``record``.
 
     The text is parsed once into a column that every check shares, and once
-    more into the record, which is null unless valid.
+    more into the record, which is null unless valid.  ``valid`` is exploded
+    from an array of one value: a filter on it then reads the outcome, where
+    it would otherwise parse the text anew for every field it checks.
     """
     parsed = rows.withColumn("_v", F.from_json(_json_text(F.col("value")), VariantType(), STRICT_JSON))
     blank = is_blank(F.col("value"))
     valid = ~blank & F.col("_v").isNotNull() & _conforms(F.col("_v"), schema, "$", optional_arrays)
     return (parsed.withColumn("blank", blank)
-            .withColumn("valid", F.coalesce(valid, F.lit(False)))
+            .withColumn("valid", F.explode(F.array(F.coalesce(valid, F.lit(False)))))
             .withColumn("record", F.when(F.col("valid"), _typed(F.col("value"), schema)))
             .drop("_v"))
 

@@ -104,3 +104,11 @@ def test_any_leading_white_space_is_trimmed(spark):
     valid, quarantine = feed.ingest_lines(lines, "products")
     assert [r.product.product_id for r in valid.collect()] == [1]
     assert quarantine.count() == 0
+
+
+def test_a_filter_on_validity_parses_each_line_once(spark, capsys):
+    # Made-up line of a made-up file.
+    lines = spark.createDataFrame([("landing/orders/a.jsonl", 1, "{},")], "source_file string, line_no long, value string")
+    feed.parse_lines(lines, "orders").where("valid").select("record.order_id").explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("from_json(VariantType") == 1
