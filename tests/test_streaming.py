@@ -42,6 +42,19 @@ def run(spark, start, parts, tmp_path):
     return out
 
 
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, landed, tmp_path):
+    landing, lines = landed
+    shutil.copytree(f"{landing}/part-0", tmp_path / "landing" / "part-0")
+    stream = feed_jobs.read_feed_stream(spark, str(tmp_path / "landing"))
+    counts = stream.groupBy(F.spark_partition_id().alias("task")).count()
+    query = (counts.writeStream.outputMode("complete").trigger(availableNow=True).format("memory").queryName("lines_by_task")
+             .option("checkpointLocation", str(tmp_path / "ck")).start())
+    query.awaitTermination()
+    sizes = [r["count"] for r in spark.table("lines_by_task").collect()]
+    assert sum(sizes) == spark.read.parquet(f"{landing}/part-0").count()
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+
+
 def test_ingest_customers(spark, landed, tmp_path):
     landing, lines = landed
     out = run(spark, feed_jobs.start_ingest_customers, landing, tmp_path)
