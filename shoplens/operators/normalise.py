@@ -26,10 +26,14 @@ def _write_versions(snapshots: DataFrame, key: str, path: str) -> DataFrame:
 
 
 def _keyed(rows: DataFrame, snapshot: str, special: DataFrame, key: str) -> DataFrame:
-    """``rows`` with the snapshot column replaced by its version's key."""
+    """``rows`` with the snapshot column replaced by its version's key.
+
+    Two of a billion versions share a 63-bit hash with a chance of one in
+    twenty, so ``special`` is broadcast, and the wide rows stay where they are.
+    """
     extra = special.select(F.col(key).alias("_special"), F.col("snapshot").alias("_snapshot"), _hash(F.col("snapshot")).alias("_shared"))
     own = _hash(F.col(snapshot))
-    found = rows.join(extra, (own == F.col("_shared")) & F.col(snapshot).eqNullSafe(F.col("_snapshot")), "left")
+    found = rows.join(F.broadcast(extra), (own == F.col("_shared")) & F.col(snapshot).eqNullSafe(F.col("_snapshot")), "left")
     return found.withColumn(key, F.coalesce("_special", own)).drop(snapshot, "_special", "_snapshot", "_shared")
 
 

@@ -109,6 +109,17 @@ def test_feed_anomalies(spark, data_dir):
     assert bag(exchange.feed_anomalies(spark, tables_dir).collect()) == bag(want)
 
 
+def test_orders_find_their_versions_without_a_shuffle(spark, data_dir):
+    orders = read_table(spark, tables(data_dir, "sf0.001"), "shop_orders")
+    versions = orders.select(F.lit(-1).cast("long").alias("customer_key"), F.col("customer").alias("snapshot"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the versions were a large table
+    try:
+        plan = normalise._keyed(orders, "customer", versions, "customer_key")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("shared", [False, True])
 def test_flat_tables_join_to_the_orders_again(spark, data_dir, tmp_path, monkeypatch, shared):
     if shared:  # with three hashes for all versions, nearly all of them need a key of their own
