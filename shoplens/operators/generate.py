@@ -220,17 +220,21 @@ def orders_at(positions: DataFrame, pools: tuple[DataFrame, int, DataFrame, int]
               few: bool = False) -> DataFrame:
     """The orders at some of the positions 0..n-1 of a generated table.
 
-    With ``few``, for at most :data:`FEW_ORDERS` positions, the orders are
-    broadcast to the pools, so neither pool is shuffled.
+    With ``few``, for at most :data:`FEW_ORDERS` positions, the orders' numbers
+    are broadcast to the pools, so neither pool is shuffled.
     """
     cust, n_c, prod, n_p = pools
     ids = positions_to_ids(positions, n, seed).select(F.col("id").alias("order_id"))
-    items = (_items_regrouped(ids, prod, n_p, seed, few)
-             .withColumn("_cidx", uniform(seed, "customer", 0, n_c - 1, F.col("order_id"))))
+    items = _items_regrouped(ids, prod, n_p, seed, few)
     customer = cust.select(F.col("idx").alias("_cidx"), F.struct(
         *[F.col(f.name) for f in schemas.CUSTOMER.fields]).alias("customer"))
-    return ((F.broadcast(items) if few else items).join(customer, "_cidx")
-            .select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items"))
+    drawn = lambda orders: orders.withColumn("_cidx", uniform(seed, "customer", 0, n_c - 1, F.col("order_id")))
+    if few:  # only numbers are broadcast: the drawn records would fill the driver over many batches
+        buyers = F.broadcast(drawn(ids)).join(customer, "_cidx").select("order_id", "customer")
+        orders = items.join(buyers.hint("merge"), "order_id")
+    else:
+        orders = drawn(items).join(customer, "_cidx")
+    return orders.select("order_id", "customer", F.col("order_id").alias("payment_id"), "order_items")
 
 
 def generate_orders(customers: DataFrame, products: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:

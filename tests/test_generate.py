@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from conftest import bag, tables
 from shoplens.operators import generate
 from shoplens.plans.feeds import order_feed_stream
 from shoplens.sources.json_lines import json_line
@@ -128,3 +128,13 @@ def test_orders_do_not_depend_on_shuffle_partitions(spark, data_dir):
         assert lines() == first
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_batch_of_orders_broadcasts_only_numbers(spark, monkeypatch):
+    pools = generate.order_pools(generate.generate_customers(spark, 20), generate.generate_products(spark, 40))
+    positions = spark.range(30).withColumnRenamed("id", "position")
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: broadcast(sent.append(df) or df))
+    few = generate.orders_at(positions, pools, 30, few=True)
+    assert len(sent) == 2 and {kind for df in sent for _, kind in df.dtypes} <= {"int", "bigint"}
+    assert bag(few.collect()) == bag(generate.orders_at(positions, pools, 30).collect())
