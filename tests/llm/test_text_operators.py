@@ -15,7 +15,7 @@ from shoplens.llm import bpe, repeats, token_counts
 from shoplens.llm.fingerprints import containment, distinct_shingles, fingerprint_documents, merge_sketches, resemblance
 from shoplens.llm.jaccard_join import join_similar
 from shoplens.llm.languages import identify_languages, learn_languages
-from shoplens.llm.mixing import mix_sources, training_order
+from shoplens.llm.mixing import SCHEDULE, mix_sources, training_order
 from shoplens.llm.repeats import remove_repeats
 from shoplens.llm.secrets import Automaton, find_secrets, format_of, learn_formats, mask_secrets
 from shoplens.llm.sharding import shard_documents
@@ -281,6 +281,17 @@ def test_mix_reaches_its_targets(spark, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_a_source_drawn_for_half_the_run_gets_half_the_words(spark):
+    documents = spark.createDataFrame([(i, "some words here", "", "ab"[i % 2], "") for i in range(60)], LAYOUT)
+    weigh = lambda sources: sources.select("source", F.lit(1.0).alias("weight"), F.when(
+        F.col("source") == "a", F.expr("array(struct(0D as at, 1D as rate), struct(1D as at, 1D as rate))")).otherwise(
+        F.expr("array(struct(0.5D as at, 1D as rate), struct(1D as at, 1D as rate))")).cast(SCHEDULE).alias("schedule"))
+    mixed = mix_sources(documents, weigh).collect()
+    assert {r["source"]: r["target"] for r in mixed} == pytest.approx({"a": 120, "b": 60})
+    assert sum(u["words"] for r in mixed if r["source"] == "b" for u in r["uses"]) in (59, 60)
+    assert all(u["at"] >= 0.5 for r in mixed if r["source"] == "b" for u in r["uses"])
+
+
 def test_rows_stored_twice_are_not_mixed_in_more_often(spark):
     rows = [(i, "some words " * (i + 1), "", "ab"[i % 2], "") for i in range(20)]
     documents = spark.createDataFrame(rows * 2, LAYOUT)
