@@ -5,7 +5,8 @@ over those small columns, with map-side partial aggregation, so a key that
 recurs in a third of all lines is reduced before the shuffle instead of
 being gathered in one task; the winning records are then picked by a
 semi-join on key and arrival.  Stored rows whose key has a winner are
-removed with an anti-join, and winners are added with ``from_feed = true``.
+removed with an anti-join, for which only rows that may have one are
+shuffled, and winners are added with ``from_feed = true``.
 Merging the same feed twice gives the same rows.
 """
 
@@ -16,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.wide_joins import split_rows
+
 ARRIVAL_ORDER = ("arrived_at", "source_file", "line_no")
 
 
@@ -47,12 +50,15 @@ def upsert(stored: DataFrame, winners: DataFrame, key_exprs, record_cols: list[s
 
     ``key_exprs(df)`` returns the key columns of a frame with the record layout.
     """
-    keyed_winners = winners.select(*[k.alias(f"_k{i}") for i, k in enumerate(key_exprs(winners))])
-    stored_keys = key_exprs(stored)
+    # As text, keys of equal value look alike whatever their integer type, and nulls are a value too.
+    as_text = lambda df: F.concat_ws("|", *[k.cast("string") for k in key_exprs(df)])
+    keyed_winners = winners.select(*[k.alias(f"_k{i}") for i, k in enumerate(key_exprs(winners))], as_text(winners).alias("_text"))
+    replaceable, untouched = split_rows(stored.withColumn("_key", as_text(stored)), "_key", keyed_winners, "_text")
+    stored_keys = key_exprs(replaceable)
     cond = reduce(lambda a, b: a & b,
                   [sk.eqNullSafe(keyed_winners[f"_k{i}"]) for i, sk in enumerate(stored_keys)])
     flag = F.coalesce(F.col("from_feed"), F.lit(False)) if "from_feed" in stored.columns else F.lit(False)
-    kept = stored.join(keyed_winners, cond, "left_anti").select(*record_cols, flag.alias("from_feed"))
+    kept = replaceable.join(keyed_winners, cond, "left_anti").unionByName(untouched).select(*record_cols, flag.alias("from_feed"))
     return kept.unionByName(winners.select(*record_cols, F.lit(True).alias("from_feed")))
 
 

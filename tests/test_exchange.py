@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brute import classify, latest_per_key
 from conftest import bag, tables
 from shoplens import schemas
+from shoplens.operators import merge
 from shoplens.plans import exchange, merges
 from shoplens.sources import feed, json_lines, versions
 from shoplens.sources.tables import read_table
@@ -188,3 +189,14 @@ def test_order_merge_content_matches_plain_python(spark, data_dir, scratch, scal
         want.append((o["order_id"], o["customer"]["customer_id"], o["payment_id"], len(o["order_items"]),
                      total(o["order_items"]), True))
     assert bag(merged.collect()) == bag(want)
+
+
+def test_a_merge_shuffles_only_rows_that_may_be_replaced(spark, capsys):
+    stored = spark.range(1000).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("key"), F.lit("old").alias("text"))
+    winners = spark.createDataFrame([(3, "new"), (None, "new"), (5000, "new")], "key int, text string")
+    merged = merge.upsert(stored, winners, lambda df: [df["key"]], ["key", "text"])
+    merged.explain()
+    assert "_bits" in capsys.readouterr().out
+    found = {(r["key"], r["text"], r["from_feed"]) for r in merged.collect()}
+    kept = {(i, "old", False) for i in range(1000) if i % 50 and i != 3}
+    assert merged.count() == len(found) and found == kept | {(3, "new", True), (None, "new", True), (5000, "new", True)}
