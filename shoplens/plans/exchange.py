@@ -22,10 +22,12 @@ def stage_lines(lines: DataFrame, kind: str, out: str) -> DataFrame:
     """Parse one kind of feed line once and write it under ``out``; returns the typed records with their arrival.
 
     One pass writes both outcomes: ``valid=true`` holds typed records,
-    ``valid=false`` the quarantine (see :func:`quarantine_of`).
+    ``valid=false`` the quarantine (see :func:`quarantine_of`).  Only
+    quarantined lines keep their text.
     """
     parsed = feed.parse_lines(lines, kind).where(~F.col("blank"))
-    outcome = parsed.select("record", "source_file", "line_no", "arrived_at", "value", "valid")
+    text = F.when(~F.col("valid"), F.col("value")).alias("value")
+    outcome = parsed.select("record", "source_file", "line_no", "arrived_at", text, "valid")
     outcome.write.partitionBy("valid").mode("errorifexists").parquet(f"{out}/parsed")
     typed = lines.sparkSession.read.schema(outcome.schema).parquet(f"{out}/parsed").where("valid")
     return typed.select(*feed.record_columns(kind), "source_file", "line_no", "arrived_at")

@@ -191,6 +191,13 @@ def test_order_merge_content_matches_plain_python(spark, data_dir, scratch, scal
     assert bag(merged.collect()) == bag(want)
 
 
+def test_only_quarantined_lines_keep_their_text(spark, data_dir, scratch):
+    exchange.stage_lines(read_table(spark, tables(data_dir, "odd"), "feed_lines"), "orders", f"{scratch}/lines")
+    parsed = spark.read.parquet(f"{scratch}/lines/parsed").withColumn("valid", F.col("valid").cast("boolean"))
+    assert parsed.where("valid").count() and parsed.where("NOT valid").count()
+    assert parsed.where("valid = (value IS NOT NULL)").count() == 0
+
+
 def test_a_merge_shuffles_only_rows_that_may_be_replaced(spark, capsys):
     stored = spark.range(1000).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("key"), F.lit("old").alias("text"))
     winners = spark.createDataFrame([(3, "new"), (None, "new"), (5000, "new")], "key int, text string")
