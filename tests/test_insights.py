@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +149,14 @@ def test_links_of_a_busy_id_stay_spread_over_tasks(spark):
     found = graphs.connected_components(links)
     assert found.where("component = 0").count() == 40_001
     assert found.where("id > 40000 and component != id - id % 2").count() == 0
+
+
+def test_tasks_that_form_pairs_grow_in_number_not_in_orders(spark, data_dir, monkeypatch, capsys):
+    tables_dir = tables(data_dir, "sf0.001")
+    orders = read_table(spark, tables_dir, "shop_orders")
+    monkeypatch.setattr(graphs, "ORDERS_PER_TASK", -(-orders.count() // 7))
+    pairs = graphs.frequent_product_pairs(orders, min_orders=1)
+    pairs.explain()
+    assert re.search(r"hashpartitioning\(order_id#\d+L?, 7\)", capsys.readouterr().out)
+    want = duck(tables_dir).execute(graphs.FREQUENT_PRODUCT_PAIRS_SQL.replace(">= 3", ">= 1")).fetchall()
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, want))
