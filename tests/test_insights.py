@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import WHITESPACE
-from conftest import duck, tables
+from conftest import bag, duck, tables
 from shoplens import schemas
 from shoplens.operators import graphs, models, sketches
 from shoplens.sources.tables import read_table
@@ -160,3 +160,13 @@ def test_tasks_that_form_pairs_grow_in_number_not_in_orders(spark, data_dir, mon
     assert re.search(r"hashpartitioning\(order_id#\d+L?, 7\)", capsys.readouterr().out)
     want = duck(tables_dir).execute(graphs.FREQUENT_PRODUCT_PAIRS_SQL.replace(">= 3", ">= 1")).fetchall()
     assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, want))
+
+
+def test_lift_forms_its_pairs_in_as_many_tasks(spark, data_dir, monkeypatch, capsys):
+    tables_dir = tables(data_dir, "sf0.01")
+    orders = read_table(spark, tables_dir, "shop_orders")
+    monkeypatch.setattr(graphs, "ORDERS_PER_TASK", -(-orders.count() // 7))
+    lift = graphs.product_pair_lift(orders)
+    lift.explain()
+    assert re.search(r"hashpartitioning\(order_id#\d+L?, 7\)", capsys.readouterr().out)
+    assert bag(lift.collect()) == bag(duck(tables_dir).execute(graphs.PRODUCT_PAIR_LIFT_SQL).fetchall())
