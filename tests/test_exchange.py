@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,8 +192,13 @@ def test_order_merge_content_matches_plain_python(spark, data_dir, scratch, scal
     assert bag(merged.collect()) == bag(want)
 
 
-def test_only_quarantined_lines_keep_their_text(spark, data_dir, scratch):
-    exchange.stage_lines(read_table(spark, tables(data_dir, "odd"), "feed_lines"), "orders", f"{scratch}/lines")
+def test_only_quarantined_lines_keep_their_text(spark, scratch):
+    customer = spark.createDataFrame([(1, ("F", "L"), "a@x.test", 5, "x", 30, 1)], schemas.CUSTOMER)
+    good = customer.select(json_lines.json_line(customer)).head()[0]
+    # The second line is broken on purpose.
+    lines = spark.createDataFrame([("landing/customers/a.jsonl", i, datetime(2024, 1, 1), v)
+                                   for i, v in enumerate([good, "{broken"])], schemas.FEED)
+    exchange.stage_lines(lines, "customers", f"{scratch}/lines")
     parsed = spark.read.parquet(f"{scratch}/lines/parsed").withColumn("valid", F.col("valid").cast("boolean"))
     assert parsed.where("valid").count() and parsed.where("NOT valid").count()
     assert parsed.where("valid = (value IS NOT NULL)").count() == 0

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from brute import WHITESPACE
-from conftest import bag, duck, tables
+from conftest import duck, tables
 from shoplens import schemas
 from shoplens.operators import graphs, models, sketches
 from shoplens.sources.tables import read_table
@@ -151,22 +153,27 @@ def test_links_of_a_busy_id_stay_spread_over_tasks(spark):
     assert found.where("id > 40000 and component != id - id % 2").count() == 0
 
 
-def test_tasks_that_form_pairs_grow_in_number_not_in_orders(spark, data_dir, monkeypatch, capsys):
-    tables_dir = tables(data_dir, "sf0.001")
-    orders = read_table(spark, tables_dir, "shop_orders")
-    monkeypatch.setattr(graphs, "ORDERS_PER_TASK", -(-orders.count() // 7))
-    pairs = graphs.frequent_product_pairs(orders, min_orders=1)
+@pytest.fixture()
+def seven_tasks(spark, monkeypatch):
+    """700 orders of three products each, for which pairs are formed in seven tasks."""
+    monkeypatch.setattr(graphs, "ORDERS_PER_TASK", 100)
+    items = "transform(array(id % 5, id % 7 + 5, 20), p -> struct(struct(struct(p AS product_id) AS product) AS product_specs))"
+    return spark.range(700).select(F.col("id").alias("order_id"), F.expr(items).alias("order_items"))
+
+
+SEVEN = r"hashpartitioning\(order_id#\d+L?, 7\)"
+
+
+def test_tasks_that_form_pairs_grow_in_number_not_in_orders(seven_tasks, capsys):
+    pairs = graphs.frequent_product_pairs(seven_tasks)
     pairs.explain()
-    assert re.search(r"hashpartitioning\(order_id#\d+L?, 7\)", capsys.readouterr().out)
-    want = duck(tables_dir).execute(graphs.FREQUENT_PRODUCT_PAIRS_SQL.replace(">= 3", ">= 1")).fetchall()
-    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, want))
+    assert re.search(SEVEN, capsys.readouterr().out)
+    want = Counter(p for i in range(700) for p in combinations((i % 5, i % 7 + 5, 20), 2))
+    assert {(r["product_a"], r["product_b"]): r["orders"] for r in pairs.collect()} == want
 
 
-def test_lift_forms_its_pairs_in_as_many_tasks(spark, data_dir, monkeypatch, capsys):
-    tables_dir = tables(data_dir, "sf0.01")
-    orders = read_table(spark, tables_dir, "shop_orders")
-    monkeypatch.setattr(graphs, "ORDERS_PER_TASK", -(-orders.count() // 7))
-    lift = graphs.product_pair_lift(orders)
+def test_lift_forms_its_pairs_in_as_many_tasks(seven_tasks, capsys):
+    lift = graphs.product_pair_lift(seven_tasks)
     lift.explain()
-    assert re.search(r"hashpartitioning\(order_id#\d+L?, 7\)", capsys.readouterr().out)
-    assert bag(lift.collect()) == bag(duck(tables_dir).execute(graphs.PRODUCT_PAIR_LIFT_SQL).fetchall())
+    assert re.search(SEVEN, capsys.readouterr().out)
+    assert lift.count() == 5 * 7 + 5 + 7 and all(r["lift"] == pytest.approx(1) for r in lift.collect())
